@@ -71,3 +71,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     suffix = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{suffix}"
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped pandas functions reference helpers in this package.  Pickling them
+    by value means executors need numpy and pandas but not an installed copy of
+    the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    if not getattr(package, "_shipped_by_value", False):
+        cloudpickle.register_pickle_by_value(package)
+        package._shipped_by_value = True
+
+
+def spread_groups(df, keys):
+    """Hash-partition ``df`` by ``keys`` into the configured shuffle partition count.
+
+    Used before grouped pandas functions: the groups are small once aggregated,
+    and adaptive execution would otherwise coalesce them into a single task,
+    running every group's Python work one after another.  A repartition with an
+    explicit count is kept as is and satisfies the grouping, so no second
+    shuffle is added.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, 1), *keys)
