@@ -65,45 +65,66 @@ def raw_lines_distinct(inputs: RetailInputs) -> DataFrame:
     return union_distinct(*inputs.line_shards).select(LINE_COLUMNS)
 
 
-def positive_lines(inputs: RetailInputs) -> DataFrame:
+def positive_lines_of(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines joined to products, with absolute measures and revenue."""
-    joined = join_products(raw_lines(inputs), inputs.products)
+    joined = join_products(lines, products)
     return abs_measures(joined).withColumn("revenue", line_revenue())
 
 
+def positive_lines(inputs: RetailInputs) -> DataFrame:
+    return positive_lines_of(raw_lines(inputs), inputs.products)
+
+
+def gross_lines_of(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines with product and customer data, positive measures, filled descriptions."""
+    joined = join_customers(positive_lines_of(lines, products), customers)
+    return joined.withColumn("description", fill_description()).select(GROSS_COLUMNS)
+
+
 def gross_lines(inputs: RetailInputs) -> DataFrame:
     """Every exported line with product and customer data, positive measures."""
-    lines = join_customers(positive_lines(inputs), inputs.customers)
-    return lines.withColumn("description", fill_description()).select(GROSS_COLUMNS)
+    return gross_lines_of(raw_lines(inputs), inputs.products, inputs.customers)
 
 
-def dated_lines(inputs: RetailInputs) -> DataFrame:
-    """Gross lines with readable dates, for demand work (descriptions keep nulls).
+def dated_lines_of(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Consolidated lines with readable dates, for demand work (descriptions keep nulls).
 
     The date is read on the raw lines, before the joins, so unreadable lines
     never enter a shuffle.
     """
-    lines = (raw_lines(inputs)
+    lines = (lines
              .withColumn("invoice_date", parse_date_multi("invoice_date_raw"))
              .where(F.col("invoice_date").isNotNull())
              .drop("invoice", "invoice_date_raw"))
-    joined = join_products(lines, inputs.products)
-    joined = abs_measures(joined).withColumn("revenue", line_revenue())
-    return join_customers(joined, inputs.customers).select(DATED_COLUMNS)
+    joined = positive_lines_of(lines, products)
+    return join_customers(joined, customers).select(DATED_COLUMNS)
+
+
+def dated_lines(inputs: RetailInputs) -> DataFrame:
+    return dated_lines_of(raw_lines(inputs), inputs.products, inputs.customers)
+
+
+def net_lines_of(distinct_lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Already-distinct raw lines star-joined to customers and products, signs kept."""
+    joined = join_products(join_customers(distinct_lines, customers), products)
+    return joined.select(NET_COLUMNS)
 
 
 def net_lines(inputs: RetailInputs) -> DataFrame:
     """Distinct raw lines star-joined to customers and products, signs kept."""
-    lines = raw_lines_distinct(inputs)
-    joined = join_products(join_customers(lines, inputs.customers), inputs.products)
-    return joined.select(NET_COLUMNS)
+    return net_lines_of(raw_lines_distinct(inputs), inputs.products, inputs.customers)
 
 
 def rejected_lines(inputs: RetailInputs) -> DataFrame:
     """Every exported line that yields no dated line, with its first failing check."""
-    codes = inputs.products.select("stock_code").distinct().withColumn("_product", F.lit(True))
-    ids = inputs.customers.select("customer_id").distinct().withColumn("_customer", F.lit(True))
-    flagged = raw_lines(inputs).join(codes, "stock_code", "left").join(ids, "customer_id", "left")
+    return rejected_lines_of(raw_lines(inputs), inputs.products, inputs.customers)
+
+
+def rejected_lines_of(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines that yield no dated line, each with the first check it fails."""
+    codes = products.select("stock_code").distinct().withColumn("_product", F.lit(True))
+    ids = customers.select("customer_id").distinct().withColumn("_customer", F.lit(True))
+    flagged = lines.join(codes, "stock_code", "left").join(ids, "customer_id", "left")
     reason = (F.when(F.col("_product").isNull(), F.lit(REJECT_REASONS[0]))
               .when(F.col("_customer").isNull(), F.lit(REJECT_REASONS[1]))
               .when(parse_date_multi("invoice_date_raw").isNull(), F.lit(REJECT_REASONS[2])))

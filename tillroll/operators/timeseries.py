@@ -62,23 +62,40 @@ def weekly_demand(dated: DataFrame) -> DataFrame:
     first row that week is earlier, then to the smaller code.  Empty weeks
     between the first and last week carry zero totals and no code.
     """
-    per_code = with_week(dated).groupBy("week", "stock_code").agg(
+    return weeks_from_code_totals(week_code_totals(dated))
+
+
+def week_code_totals(dated: DataFrame) -> DataFrame:
+    """Per (week, product): rows, first date, revenue and units.  Combinable across batches."""
+    return with_week(dated).groupBy("week", "stock_code").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("invoice_date").alias("_first"),
         F.sum("revenue").alias("_revenue"),
         F.sum("quantity").alias("_quantity"),
     )
-    weeks = per_code.groupBy("week").agg(
+
+
+def modal_of_weeks(per_code: DataFrame) -> DataFrame:
+    """Weekly totals and modal product from per (week, product) totals, without gap filling."""
+    return per_code.groupBy("week").agg(
         most_common("stock_code", "_rows", "_first").alias("stock_code"),
         F.sum("_revenue").cast("decimal(38,4)").alias("revenue"),
         F.sum("_quantity").cast("bigint").alias("quantity"),
     )
+
+
+def fill_demand_gaps(weeks: DataFrame) -> DataFrame:
     return fill_week_gaps(weeks, {
         "revenue": F.lit(0).cast("decimal(38,4)"),
         "quantity": F.lit(0).cast("bigint"),
     })
 
 
+def weeks_from_code_totals(per_code: DataFrame) -> DataFrame:
+    """Gap-filled weekly demand from per (week, product) totals."""
+    return fill_demand_gaps(modal_of_weeks(per_code))
+
+
 def modal_weeks(weekly: DataFrame, top: DataFrame) -> DataFrame:
     """Weeks whose modal product is in ``top`` (a bounded top-k list, broadcast)."""
     codes = F.broadcast(top.select("stock_code"))
