@@ -249,3 +249,13 @@ SELECT s.invoice, s.total_sales,
        CASE WHEN CAST(s.total_sales AS DOUBLE) < f.lo THEN 'low' ELSE 'high' END AS side
 FROM s, f WHERE CAST(s.total_sales AS DOUBLE) < f.lo OR CAST(s.total_sales AS DOUBLE) > f.hi
 """
+
+SUMMARY_REPORT_JOB_SQL = f"""
+SELECT 'gross_lines' AS result, CAST(count(*) AS BIGINT) AS row_count FROM ({GROSS_LINES_SQL}) g
+UNION ALL SELECT 'gross_customer_summary', CAST(count(*) AS BIGINT) FROM ({GROSS_CUSTOMER_SUMMARY_SQL}) c
+UNION ALL SELECT 'gross_item_summary', CAST(count(*) AS BIGINT) FROM ({GROSS_ITEM_SUMMARY_SQL}) i
+UNION ALL SELECT 'gross_invoice_summary', CAST(count(*) AS BIGINT) FROM ({GROSS_INVOICE_SUMMARY_SQL}) v
+UNION ALL SELECT 'first_ten_customers', CAST(count(*) AS BIGINT) FROM ({FIRST_TEN_CUSTOMERS_SQL}) a
+UNION ALL SELECT 'first_ten_items', CAST(count(*) AS BIGINT) FROM ({FIRST_TEN_ITEMS_SQL}) b
+UNION ALL SELECT 'first_ten_invoices', CAST(count(*) AS BIGINT) FROM ({FIRST_TEN_INVOICES_SQL}) d
+"""

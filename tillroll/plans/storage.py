@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import consolidate as C
 from tillroll.operators import summaries as S
+from tillroll.plans.consolidation import NET_LINES_SQL
+from tillroll.plans.reports import (NET_CUSTOMER_SUMMARY_SQL, NET_INVOICE_SUMMARY_SQL,
+                                    NET_ITEM_SUMMARY_SQL)
 from tillroll.sources import catalog as K
 from tillroll.sources.retail import RetailInputs, load_inputs
 
@@ -77,3 +80,42 @@ def saved_table_catalog(spark: SparkSession, folder: str, database: str | None =
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB) for the storage queries, over the four inputs
+# registered as views under their table names.  Used by the tests.
+
+STORE_RAW_TABLES_SQL = """
+SELECT 'customer_demographics' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customer_demo
+UNION ALL SELECT 'transactional_data_retail_01', CAST(count(*) AS BIGINT) FROM retail_txn_01
+UNION ALL SELECT 'transactional_data_retail_02', CAST(count(*) AS BIGINT) FROM retail_txn_02
+UNION ALL SELECT 'productinfo', CAST(count(*) AS BIGINT) FROM product_info
+"""
+
+SQL_SUMMARY_JOB_SQL = f"""
+{STORE_RAW_TABLES_SQL}
+UNION ALL SELECT '{NET_TABLE}', CAST(count(*) AS BIGINT) FROM ({NET_LINES_SQL}) n
+UNION ALL SELECT 'customer_summary', CAST(count(*) AS BIGINT) FROM ({NET_CUSTOMER_SUMMARY_SQL}) c
+UNION ALL SELECT 'item_summary', CAST(count(*) AS BIGINT) FROM ({NET_ITEM_SUMMARY_SQL}) i
+UNION ALL SELECT 'transaction_summary', CAST(count(*) AS BIGINT) FROM ({NET_INVOICE_SUMMARY_SQL}) t
+"""
+
+# Stored column order of each table the SQL summary run writes.
+STORED_COLUMNS = {
+    "customer_demographics": ["customer_id", "country"],
+    "transactional_data_retail_01": ["invoice", "stock_code", "quantity", "invoice_date_raw", "price",
+                                     "customer_id"],
+    "transactional_data_retail_02": ["invoice", "stock_code", "quantity", "invoice_date_raw", "price",
+                                     "customer_id"],
+    "productinfo": ["stock_code", "description"],
+    NET_TABLE: ["customer_id", "country", "invoice", "invoice_date_raw", "quantity", "price",
+                "stock_code", "description"],
+    "customer_summary": ["customer_id", "total_transactions", "total_quantity", "total_sales"],
+    "item_summary": ["stock_code", "total_transactions", "total_quantity", "total_sales"],
+    "transaction_summary": ["invoice", "invoice_date_raw", "item_count", "total_quantity",
+                            "total_sales"],
+}
+
+SAVED_TABLE_CATALOG_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{t}', {i + 1}, '{c}')" for t, cols in STORED_COLUMNS.items() for i, c in enumerate(cols)
+) + ") AS v(table_name, position, column_name)"

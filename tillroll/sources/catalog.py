@@ -53,7 +53,7 @@ def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
 
 def describe_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
     """Column names of a stored table in their stored order, numbered from 1."""
-    columns = spark.catalog.listColumns(name, database)
+    columns = spark.catalog.listColumns(f"{database}.{name}" if database else name)
     rows = [(name.lower(), i + 1, c.name) for i, c in enumerate(columns)]
     schema = T.StructType([
         T.StructField("table_name", T.StringType()),
