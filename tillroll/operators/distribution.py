@@ -7,12 +7,14 @@ values are sorted in parallel and numbered (see ``ordering.with_position``);
 only the few order statistics the three quartiles need are read back.
 
 Fences are Q1 - 1.5*IQR and Q3 + 1.5*IQR.  Whiskers are the most extreme values
-inside the fences; outliers lie strictly outside.  Global statistics are
-attached as scalar subqueries, which Spark evaluates once and broadcasts.
+inside the fences; outliers lie strictly outside.  The quartiles are one row,
+read once and placed in the plan as literals.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,24 @@ BOX_COLUMNS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_
 
 
 def exact_quartiles(values: DataFrame, col: str) -> DataFrame:
-    """One row (q1, median, q3) by linear interpolation; nulls when empty."""
+    """One row (q1, median, q3) by linear interpolation; nulls when empty.
+
+    The value count is read first (one aggregate job), so the wanted positions
+    are plain numbers in the filter over the numbered values.
+    """
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = v.select(F.count(F.lit(1))).scalar()
+    n = v.count()
     numbered = with_position(v, [F.asc("v")])
     idx = F.col("position") - 1
-    cols = []
+    cols, wanted = [], set()
     for name, p in zip(("q1", "median", "q3"), QUARTILES):
-        pos = (n - 1) * F.lit(p)
-        lo, hi = F.floor(pos), F.ceil(pos)
+        pos = (n - 1) * p
+        lo, hi = math.floor(pos), math.ceil(pos)
+        wanted.update((lo, hi))
         v_lo = F.max(F.when(idx == lo, F.col("v")))
         v_hi = F.max(F.when(idx == hi, F.col("v")))
-        frac = F.first(pos - lo)
-        cols.append((v_lo + (v_hi - v_lo) * frac).alias(name))
-    wanted = F.lit(False)
-    for p in QUARTILES:
-        pos = (n - 1) * F.lit(p)
-        wanted = wanted | (idx == F.floor(pos)) | (idx == F.ceil(pos))
-    return numbered.where(wanted).agg(*cols)
+        cols.append((v_lo + (v_hi - v_lo) * F.lit(pos - lo)).alias(name))
+    return numbered.where(idx.isin(sorted(wanted))).agg(*cols)
 
 
 def approx_quartiles(values: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
@@ -56,15 +58,20 @@ def approx_quartiles(values: DataFrame, col: str, accuracy: int = 10000) -> Data
 
 
 def _fences(quartiles: DataFrame, whis: float):
-    q1 = quartiles.select("q1").scalar()
-    q3 = quartiles.select("q3").scalar()
-    iqr = q3 - q1
-    return q1, q3, q1 - F.lit(whis) * iqr, q3 + F.lit(whis) * iqr
+    """Quartiles and fences as literals, read from the one-row quartile table."""
+    row = quartiles.first()
+    q1, median, q3 = (row["q1"], row["median"], row["q3"]) if row is not None else (None,) * 3
+    if q1 is None or q3 is None:
+        low = high = None
+    else:
+        iqr = q3 - q1
+        low, high = q1 - whis * iqr, q3 + whis * iqr
+    return [F.lit(x).cast("double") for x in (q1, median, q3, low, high)]
 
 
 def box_stats(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``col`` given its quartiles."""
-    _, _, low, high = _fences(quartiles, whis)
+    q1, median, q3, low, high = _fences(quartiles, whis)
     x = F.col(col).cast("double")
     inside = (x >= low) & (x <= high)
     stats = values.agg(
@@ -73,9 +80,7 @@ def box_stats(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1
         F.count_if((x < low) | (x > high)).cast("bigint").alias("outlier_count"),
     )
     return stats.select(
-        quartiles.select("q1").scalar().alias("q1"),
-        quartiles.select("median").scalar().alias("median"),
-        quartiles.select("q3").scalar().alias("q3"),
+        q1.alias("q1"), median.alias("median"), q3.alias("q3"),
         "lower_whisker", "upper_whisker",
         F.coalesce("outlier_count", F.lit(0).cast("bigint")).alias("outlier_count"),
     )
@@ -83,7 +88,7 @@ def box_stats(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1
 
 def outliers(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1.5) -> DataFrame:
     """Rows of ``values`` strictly outside the fences, with side 'low' or 'high'."""
-    _, _, low, high = _fences(quartiles, whis)
+    _, _, _, low, high = _fences(quartiles, whis)
     x = F.col(col).cast("double")
     side = F.when(x < low, F.lit("low")).when(x > high, F.lit("high"))
     return values.withColumn("side", side).where(F.col("side").isNotNull())
