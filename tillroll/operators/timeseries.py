@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_ending
+from tillroll.session import checkpoint_dir
 
 
 
@@ -103,11 +104,18 @@ def modal_weeks(weekly: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def product_week_panel(dated: DataFrame) -> DataFrame:
-    """Gap-free weekly units and revenue per product, all ending on the last week of the data."""
+    """Gap-free weekly units and revenue per product, all ending on the last week of the data.
+
+    The per-product weekly totals feed the last week, each product's first week
+    and the gap-filling join.  They are checkpointed once to the shared
+    checkpoint folder, so the line consolidation runs once rather than once per
+    reader; their size is products x weeks, not lines.
+    """
+    checkpoint_dir(dated.sparkSession)
     per_week = with_week(dated).groupBy("stock_code", "week").agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-    )
+    ).checkpoint(eager=True)
     last_week = per_week.select(F.max("week")).scalar()
     return fill_week_gaps(per_week, {
         "quantity": F.lit(0).cast("bigint"),
