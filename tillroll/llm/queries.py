@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, mixing, sharding
+from tillroll.llm import exact_dedup, mixing, sharding, token_counts
 from tillroll.llm.tables import read_table
 
 SHARDS = 8
@@ -22,6 +24,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it is over a context of 4,096.
+
+    ``tokenizers`` is the folder of vocabulary files, by default ``TOKENIZER_DIR``.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, model, limit=4096)
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus with large sources thinned and small ones repeated, in random order."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
