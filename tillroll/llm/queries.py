@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, mixing, sharding, token_counts
+from tillroll.llm import exact_dedup, language_id, mixing, secret_scan, sharding, token_counts
 from tillroll.llm.tables import read_table
 
 SHARDS = 8
@@ -24,6 +24,38 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
+def held_out(doc_id: str = "doc_id"):
+    """A fixed quarter of the documents, from which no labels are learned."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.learn_languages(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"),
+                       language_id.identify_languages(docs, model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.reliable")
+
+
+def document_secrets(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Counts and places of credentials in every document."""
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secret_scan.find_secrets(docs, vocabulary).alias("found"))
+    base = F.filter("found", lambda s: s["kind"] != "random")
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every document, and whether it is over a context of 4,096.
 
