@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, language_id, mixing, secret_scan, sharding, token_counts
+from tillroll.llm import (
+    decontamination, exact_dedup, importance, language_id, mixing, secret_scan, sharding, token_counts, toxicity)
 from tillroll.llm.tables import read_table
 
 SHARDS = 8
+TARGET_TEXTS = 20_000
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +40,41 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.reliable")
 
 
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents ranked by likeness to good ones; as large a share is selected as is labelled good.
+
+    The target model is counted over up to TARGET_TEXTS documents labelled as of
+    good quality, the raw model over all documents.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where("quality is not null")
+    good = (labels.where("quality = 1").select("doc_id").distinct()
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_TEXTS))
+    keep = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
+    return importance.resample(docs, good, 1.0 if keep is None else keep)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
+    terms, examples = toxicity.learn_toxicity(docs, labels)
+    found = docs.select("doc_id", held_out().alias("held_out"),
+                        toxicity.score_toxicity(docs, terms, examples).alias("found"))
+    return found.select("doc_id", "held_out", "found.score",
+                        (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.evidence")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items word for word, and which ones."""
+    found = decontamination.contamination_report(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "near_items")
+
+
 def document_secrets(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Counts and places of credentials in every document."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
