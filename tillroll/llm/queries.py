@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, exact_dedup, importance, language_id, mixing, secret_scan, sharding, token_counts, toxicity)
+    decontamination, exact_dedup, importance, language_id, mixing, near_dedup, secret_scan, sharding,
+    token_counts, toxicity)
 from tillroll.llm.tables import read_table
 
 SHARDS = 8
@@ -65,6 +66,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.evidence")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles; one of each stays."""
+    docs = read_table(spark, folder, "documents")
+    return near_dedup.near_duplicates(docs, words=4, percent=80).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items word for word, and which ones."""
     found = decontamination.contamination_report(

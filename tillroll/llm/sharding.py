@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import numbered, stored
+from tillroll.llm.tables import numbered
 from tillroll.session import ship_code_with_tasks
 
 
@@ -83,8 +83,7 @@ def assign_shards(docs: DataFrame, shards: int, points_per_shard: int = 128,
     ringed = docs.withColumn("_ring", F.xxhash64(F.col(id_col))).withColumn("_ring_arc", arc_of("_ring"))
     # The last key lets an id that many rows share be sorted in several tasks.
     ringed = ringed.withColumn("_ring_row", F.monotonically_increasing_id())
-    placed = numbered(stored(ringed, "ring"), [F.col("_ring_arc"), F.col("_ring"), F.col("_ring_row")],
-                      "_ring_position")
+    placed = numbered(ringed, [F.col("_ring_arc"), F.col("_ring"), F.col("_ring_row")], "_ring_position")
     arc_rows = np.zeros(len(place), dtype=np.int64)
     for arc, rows in placed.groupBy("_ring_arc").count().collect():  # one row per ring point at most
         arc_rows[arc] = rows
