@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, language_id, mixing, near_dedup, sharding
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table, small_side, stored
 
 SHARDS = 8
 
@@ -29,8 +29,8 @@ def row_key() -> Column:
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` less the rows whose key is in ``keys`` (column row_key)."""
-    kept = docs.withColumn("_row_key", row_key()).join(
-        keys.select(F.col("row_key").alias("_row_key")), "_row_key", "left_anti")
+    keys = small_side(stored(keys.select(F.col("row_key").alias("_row_key")), "dropped-rows"))
+    kept = docs.withColumn("_row_key", row_key()).join(keys, "_row_key", "left_anti")
     return kept.select(*docs.columns)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import small_side, stored
 from tillroll.session import ship_code_with_tasks
 
 BANDS = 8  # in each of the two collections
@@ -95,21 +95,23 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, row_key long, n_shingles long, shingle_set string, left array<long>, right array<long>")
 
 
-def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between each group's probes and all its members.
+def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: int, joined: bool) -> DataFrame:
+    """Links (a, b) that connect each group's probes with all members they are similar to.
 
     ``groups`` has group, node and probe.  Large groups are dealt into blocks of
-    probes by blocks of members, each compared in one task.
+    probes by blocks of members, each compared in one task.  A link between texts
+    that the block has connected already is left out, as are all but one from a
+    probe to the other members if these are ``joined`` in one component.
     """
     sizes = groups.groupBy("group").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).alias("member_blocks"),
         F.ceil(F.sum(F.col("probe").cast("int")) / BLOCK).alias("probe_blocks"))
     dealt = groups.join(stored(sizes, "group-sizes"), "group")
     place = F.xxhash64("node")
-    members = dealt.select("group", "node", F.lit(False).alias("probe"),
+    members = dealt.select("group", "node", F.lit(False).alias("probe"), (~F.col("probe")).alias("inside"),
                            F.pmod(place, "member_blocks").alias("m"),
                            F.explode(F.expr("sequence(0L, probe_blocks - 1)")).alias("p"))
-    probes = dealt.where("probe").select("group", "node", F.lit(True).alias("probe"),
+    probes = dealt.where("probe").select("group", "node", F.lit(True).alias("probe"), F.lit(False).alias("inside"),
                                          F.explode(F.expr("sequence(0L, member_blocks - 1)")).alias("m"),
                                          F.pmod(place, "probe_blocks").alias("p"))
     sides = stored(members.union(probes), "comparisons").join(texts, "node")
@@ -121,13 +123,18 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: in
         ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
         starts = np.concatenate(([0], np.cumsum(size)))[:-1]
         probe = block.probe.to_numpy()
+        part = np.unique(nodes, return_inverse=True)[1]  # what is connected so far
+        if joined and block.inside.any():
+            part[block.inside.to_numpy()] = -1
         found = []
         for i in np.flatnonzero(probe):
             mark = np.zeros(ids.max() + 1, dtype=np.int64)
             mark[ids[starts[i]:starts[i] + size[i]]] = 1
             shared = np.add.reduceat(mark[ids], starts)
-            linked = (100 * shared >= percent * (size + size[i] - shared)) & ~probe & (nodes != nodes[i])
-            found += [(nodes[i], other) for other in nodes[linked]]
+            linked = np.flatnonzero((100 * shared >= percent * (size + size[i] - shared)) & ~probe & (part != part[i]))
+            for other, first in zip(*np.unique(part[linked], return_index=True)):
+                found.append((nodes[i], nodes[linked[first]]))
+                part[part == other] = part[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return sides.groupBy("group", "m", "p").applyInPandas(compare, "a long, b long")
@@ -149,27 +156,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = rows.where("shingle_set is not null").groupBy("shingle_set").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"),
         F.first("left").alias("left"), F.first("right").alias("right"))
-    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-
-    # Classes with many copies lead their buckets; the low bits settle ties.
-    rank = -F.least("copies", F.lit(1 << 20)) * (1 << 40) + F.xxhash64("shingle_set").bitwiseAND((1 << 40) - 1)
-    keys = (classes.select("node", rank.alias("rank"), F.explode("left").alias("left"), "right")
-            .select("node", "rank", "left", F.explode("right").alias("right"))
-            .select("node", "rank", F.xxhash64("left", "right").alias("key")))
-    leads = stored(keys.groupBy("key").agg(
-        F.min_by("node", "rank").alias("lead"), F.min("rank").alias("lead_rank"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").drop("n"), "buckets")
-    shared = stored(keys.join(leads, "key").where("node != lead").select("lead", "lead_rank", "node").distinct(),
-                    "candidates")
+    # Numbered by falling count of copies, so that the smallest node leads a bucket.
+    classes = stored(classes.orderBy(F.desc("copies"), "shingle_set")
+                     .withColumn("node", F.monotonically_increasing_id()), "classes")
+    keys = (classes.select("node", F.explode("left").alias("left"), "right")
+            .select("node", "left", F.explode("right").alias("right"))
+            .select("node", F.xxhash64("left", "right").alias("key")))
+    leads = stored(keys.groupBy("key").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").drop("n"), "buckets")
+    shared = stored(keys.join(leads, "key").where("node != lead").select("lead", "node").distinct(), "candidates")
     involved = shared.select("node").union(shared.select("lead")).distinct()
     chosen = stored(classes.join(involved, "node", "left_semi").select("node", "row_key"), "candidate-rows")
-    texts = stored(docs.select("row_key", "text").join(chosen, "row_key").dropDuplicates(["node"])
+    texts = stored(docs.select("row_key", "text").join(small_side(chosen), "row_key").dropDuplicates(["node"])
                    .select("node", "text"), "candidate-texts")
 
-    first = shared.groupBy("node").agg(F.min_by("lead", "lead_rank").alias("group"))
+    first = shared.groupBy("node").agg(F.min("lead").alias("group"))
     leaders = first.select("group").distinct().select("group", F.col("group").alias("node"), F.lit(True).alias("probe"))
     stars = stored(first.select("group", "node", F.lit(False).alias("probe")).union(leaders), "first-groups")
-    links = stored(confirmed_links(stars, texts, words, percent), "first-links")
+    links = stored(confirmed_links(stars, texts, words, percent, joined=False), "first-links")
     roots = connected_components(links)
 
     def root_of(node: str):
@@ -185,7 +189,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     open_groups = members.groupBy("group").agg(
         F.max("probe").alias("open"), F.count(F.lit(1)).alias("n")).where("open and n > 2").select("group")
     rest = stored(members.join(stored(open_groups, "open-groups"), "group", "left_semi"), "second-groups")
-    links = stored(links.union(confirmed_links(rest, texts, words, percent)), "all-links")
+    more = confirmed_links(rest, texts, words, percent, joined=True)
+    links = stored(links.union(more), "all-links")
     roots = connected_components(links)
 
     named = stored(classes.select("node", "doc_id", "shingle_set").join(roots, "node", "left")

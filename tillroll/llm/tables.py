@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import scratch_path
 
+BROADCAST_ROWS = 1_000_000  # of two or three numbers each: some tens of MB in memory
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -26,6 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(keys: DataFrame) -> DataFrame:
+    """A stored table of keys, marked for broadcast if it has at most BROADCAST_ROWS rows.
+
+    Joined with whole texts, it then spares their shuffle.  A larger table is
+    left to Spark, which shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a gapless 0-based position by ``order``, without sorting in one task.
 
