@@ -9,6 +9,7 @@ import pytest
 from tests.frames import assert_same_rows, data_dir, duck
 from tillroll.plans import consolidation as LC
 from tillroll.plans import reports as RP
+from tillroll.sources.catalog import TableExistsError, new_database
 
 CASES = [
     ("raw_lines_union_all", LC.raw_lines_union_all, LC.RAW_LINES_SQL),
@@ -26,6 +27,8 @@ CASES = [
     ("net_customer_summary", RP.net_customer_summary, RP.NET_CUSTOMER_SUMMARY_SQL),
     ("net_item_summary", RP.net_item_summary, RP.NET_ITEM_SUMMARY_SQL),
     ("net_invoice_summary", RP.net_invoice_summary, RP.NET_INVOICE_SUMMARY_SQL),
+    ("country_sales_summary", RP.country_sales_summary, RP.COUNTRY_SALES_SUMMARY_SQL),
+    ("product_return_rates", RP.product_return_rates, RP.PRODUCT_RETURN_RATES_SQL),
     ("first_ten_customers", RP.first_ten_customers, RP.FIRST_TEN_CUSTOMERS_SQL),
     ("first_ten_items", RP.first_ten_items, RP.FIRST_TEN_ITEMS_SQL),
     ("first_ten_invoices", RP.first_ten_invoices, RP.FIRST_TEN_INVOICES_SQL),
@@ -44,3 +47,21 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, query, sql):
     folder = data_dir(scale)
     assert_same_rows(query(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("query", [RP.net_customer_summary, RP.net_item_summary, RP.net_invoice_summary])
+def test_net_summaries_are_created_once(spark, query):
+    database = new_database(spark, "once")
+    query(spark, data_dir("sf0.001"), database)
+    with pytest.raises(TableExistsError):
+        query(spark, data_dir("sf0.001"), database)
+
+
+@pytest.mark.parametrize("query,source,key,falling", [
+    (LC.lines_by_revenue, LC.gross_lines, "revenue", True), (LC.lines_by_date, LC.dated_lines, "invoice_date", False)])
+def test_numbered_lines_are_all_there_in_order(spark, query, source, key, falling):
+    folder = data_dir("sf0.001")
+    rows = query(spark, folder).orderBy("position").collect()
+    values = [row[key] for row in rows if row[key] is not None]
+    assert [row.position for row in rows] == list(range(1, source(spark, folder).count() + 1))
+    assert values == sorted(values, reverse=falling)

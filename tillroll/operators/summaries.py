@@ -70,3 +70,23 @@ def approx_customer_summary(net: DataFrame, rsd: float = 0.02) -> DataFrame:
     """
     estimate = F.greatest(F.approx_count_distinct("invoice", rsd), F.lit(1)).cast("bigint")
     return net.groupBy("customer_id").agg(estimate.alias("total_transactions"), _units(), _sales())
+
+
+def country_sales_summary(net: DataFrame) -> DataFrame:
+    """Sales per country; letter case and surrounding spaces do not tell countries apart."""
+    edges = r"^[\s\u00A0]+|[\s\u00A0]+$"
+    name = F.regexp_replace(F.lower("country"), edges, "")
+    named = net.withColumn("country", F.when(name != "", name))
+    return named.groupBy("country").agg(_invoices("total_transactions"), _units(), _sales())
+
+
+def product_return_rates(lines: DataFrame) -> DataFrame:
+    """Share of each product's lines and units that are returns (negative quantity)."""
+    returned, units = F.col("quantity") < 0, F.abs("quantity")
+    counts = lines.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count_if(returned).alias("return_line_count"),
+        F.coalesce(F.sum(units), F.lit(0)).cast("bigint").alias("unit_count"),
+        F.coalesce(F.sum(F.when(returned, units)), F.lit(0)).cast("bigint").alias("return_unit_count"))
+    return counts.withColumns({
+        "return_line_share": F.col("return_line_count") / F.col("line_count"),
+        "return_unit_share": F.try_divide("return_unit_count", "unit_count").cast("double")})

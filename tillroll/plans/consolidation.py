@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import consolidate as C
@@ -65,17 +65,22 @@ def negative_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.negative_value_counts(load_inputs(spark, folder))
 
 
+def tie_order(lines: DataFrame, key: str) -> list[Column]:
+    """The other columns, so that lines with one frequent key value are sorted in several tasks."""
+    return [F.asc(c) for c in lines.columns if c != key]
+
+
 def lines_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Gross lines numbered from highest to lowest revenue."""
     gross = C.gross_lines(load_inputs(spark, folder))
-    numbered = with_position(gross, [F.desc("revenue")])
+    numbered = with_position(gross, [F.desc("revenue"), *tie_order(gross, "revenue")])
     return numbered.select("position", *C.GROSS_COLUMNS)
 
 
 def lines_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Dated lines numbered from earliest to latest invoice date."""
     dated = C.dated_lines(load_inputs(spark, folder))
-    numbered = with_position(dated, [F.asc("invoice_date")])
+    numbered = with_position(dated, [F.asc("invoice_date"), *tie_order(dated, "invoice_date")])
     return numbered.select("position", *C.DATED_COLUMNS)
 
 

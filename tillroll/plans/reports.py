@@ -8,8 +8,8 @@ from tillroll.operators import consolidate as C
 from tillroll.operators import distribution as D
 from tillroll.operators import rankings as R
 from tillroll.operators import summaries as S
-from tillroll.plans.consolidation import DATED_LINES_SQL, GROSS_LINES_SQL, NET_LINES_SQL
-from tillroll.sources.catalog import row_count_frame
+from tillroll.plans.consolidation import DATED_LINES_SQL, GROSS_LINES_SQL, NET_LINES_SQL, RAW_LINES_SQL
+from tillroll.sources.catalog import create_table_as, new_database, row_count_frame
 from tillroll.sources.retail import load_inputs
 
 
@@ -33,16 +33,30 @@ def gross_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.gross_invoice_summary(_gross(spark, folder))
 
 
-def net_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return S.net_customer_summary(_net(spark, folder))
+def net_customer_summary(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The summary, created once as table ``customer_summary`` in ``database`` (a fresh one when omitted)."""
+    return create_table_as(S.net_customer_summary(_net(spark, folder)), "customer_summary", database or new_database(spark, "retail_sql"))
 
 
-def net_item_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return S.net_item_summary(_net(spark, folder))
+def net_item_summary(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The summary, created once as table ``item_summary`` in ``database`` (a fresh one when omitted)."""
+    return create_table_as(S.net_item_summary(_net(spark, folder)), "item_summary", database or new_database(spark, "retail_sql"))
 
 
-def net_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return S.net_invoice_summary(_net(spark, folder))
+def net_invoice_summary(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The summary, created once as table ``transaction_summary`` in ``database`` (a fresh one when omitted)."""
+    return create_table_as(S.net_invoice_summary(_net(spark, folder)), "transaction_summary", database or new_database(spark, "retail_sql"))
+
+
+def country_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, units and sales value per country, for regional reports."""
+    return S.country_sales_summary(_net(spark, folder))
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each product comes back, over all exported lines that match a product."""
+    inputs = load_inputs(spark, folder)
+    return S.product_return_rates(C.join_products(C.raw_lines(inputs), inputs.products))
 
 
 def first_ten_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +154,6 @@ def summary_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return row_count_frame(spark, counts, "result")
 
 
-
-
 # Reference SQL (DuckDB) for the report queries, over the four inputs
 # registered as views under their table names.  Used by the tests.
 
@@ -171,6 +183,23 @@ SELECT customer_id, CAST(count(DISTINCT invoice) AS BIGINT) AS total_transaction
 FROM ({NET_LINES_SQL}) n GROUP BY customer_id
 """
 
+COUNTRY_SALES_SUMMARY_SQL = f"""
+SELECT nullif(regexp_replace(lower(country), '^[\\s\\x{{00A0}}]+|[\\s\\x{{00A0}}]+$', '', 'g'), '') AS country,
+       CAST(count(DISTINCT invoice) AS BIGINT) AS total_transactions,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(price * quantity) AS DECIMAL(38,4)) AS total_sales
+FROM ({NET_LINES_SQL}) n GROUP BY 1
+"""
+
+PRODUCT_RETURN_RATES_SQL = f"""
+SELECT *, return_line_count / line_count AS return_line_share,
+       return_unit_count / nullif(unit_count, 0) AS return_unit_share
+FROM (SELECT l.stock_code, count(*) AS line_count, count(*) FILTER (WHERE quantity < 0) AS return_line_count,
+             CAST(coalesce(sum(abs(quantity)), 0) AS BIGINT) AS unit_count,
+             CAST(coalesce(sum(-quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS return_unit_count
+      FROM ({RAW_LINES_SQL}) l JOIN product_info p ON l.stock_code = p.stock_code GROUP BY l.stock_code) t
+"""
+
 NET_ITEM_SUMMARY_SQL = f"""
 SELECT stock_code, CAST(count(DISTINCT invoice) AS BIGINT) AS total_transactions,
        CAST(sum(quantity) AS BIGINT) AS total_quantity,

@@ -10,6 +10,7 @@ that "3.0" reads as 3 instead of null.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,20 +38,27 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
              aliases: dict[str, str] | None = None) -> DataFrame:
-    """Read CSV files with a header and return ``schema``'s columns by name.
+    """Read CSV files, each by its own header, and return ``schema``'s columns by name.
+
+    A file without one of the columns is an error.
 
     ``aliases`` maps a schema column to a header spelling that does not
     normalise to it (for example ``{"stock_code": "StockCode"}`` is not needed,
     because 'StockCode' normalises to 'stock_code').
     """
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(paths)
+    tables = [_read_one(spark, path, schema, aliases or {})
+              for path in ([paths] if isinstance(paths, str) else paths)]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _read_one(spark: SparkSession, path: str, schema: T.StructType, aliases: dict[str, str]) -> DataFrame:
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
     by_key = {header_key(c): c for c in raw.columns}
-    aliases = aliases or {}
     columns = []
     for field in schema.fields:
-        source = aliases.get(field.name) or by_key.get(field.name)
+        # A column kept as raw text, such as invoice_date_raw, has the plain name in exports.
+        source = aliases.get(field.name) or by_key.get(field.name) or by_key.get(field.name.removesuffix("_raw"))
         if source is None:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            columns.append(_typed(F.col(f"`{source}`"), field.dataType).alias(field.name))
+            raise ValueError(f"{path} has no column for {field.name}; its header is {raw.columns}")
+        columns.append(_typed(F.col(f"`{source}`"), field.dataType).alias(field.name))
     return raw.select(columns)

@@ -25,10 +25,10 @@ from tillroll.operators import summaries as S
 from tillroll.operators import timeseries as TS
 from tillroll.schemas import LINE_COLUMNS, LINE_SCHEMA
 from tillroll.session import scratch_path
-from tillroll.sources.retail import conform, load_inputs
+from tillroll.sources.retail import LINES_01, LINES_02, conform, load_inputs
 from tillroll.streaming.sinks import AppendLog, ChangeLog
 
-EXPORT_GLOB = "retail_txn_0*.parquet"
+EXPORT_GLOB = "{" + f"{LINES_01},{LINES_02}" + "}.parquet"
 
 
 @dataclass(frozen=True)
