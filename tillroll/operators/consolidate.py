@@ -169,3 +169,19 @@ def consolidation_row_counts(inputs: RetailInputs) -> DataFrame:
     counted = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                .select(F.lit(name).alias("stage"), "row_count") for name, df in stages]
     return union_all(*counted)
+
+
+def export_overlap_audit(inputs: RetailInputs) -> DataFrame:
+    """Per month: lines of each export, lines that both hold, and the revenue these count twice.
+
+    A line that stands several times in both exports is shared as often as in
+    the one that has it less often.
+    """
+    sides = [lines.select(*LINE_COLUMNS, F.lit(i).alias("_side")) for i, lines in enumerate(inputs.line_shards)]
+    counted = union_all(*sides).groupBy(LINE_COLUMNS).agg(
+        F.count_if(F.col("_side") == 0).alias("_n1"), F.count_if(F.col("_side") == 1).alias("_n2"))
+    shared = F.least("_n1", "_n2")
+    value = F.abs("quantity") * F.abs("price") * shared
+    return counted.groupBy(F.last_day(parse_date_multi("invoice_date_raw")).alias("month")).agg(
+        F.sum("_n1").alias("lines_01"), F.sum("_n2").alias("lines_02"), F.sum(shared).alias("shared_lines"),
+        F.sum(value).cast("decimal(38,4)").alias("shared_revenue"))

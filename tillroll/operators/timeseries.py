@@ -28,29 +28,23 @@ def most_common(value: str, count_col: str, first_col: str) -> Column:
     return F.min_by(F.col(value), F.struct(-F.col(count_col), F.col(first_col), F.col(value)))
 
 
-def week_calendar(bounds: DataFrame, first_col: str, last_col: str, keys: list[str] = (),
-                  week_col: str = "week") -> DataFrame:
-    """One row per key and week from ``first_col`` to ``last_col`` inclusive."""
-    weeks = F.explode(F.sequence(F.col(first_col), F.col(last_col), F.expr("INTERVAL 7 DAYS")))
-    return bounds.select(*keys, weeks.alias(week_col))
-
-
 def fill_week_gaps(df: DataFrame, fills: dict[str, Column], keys: list[str] = (),
                    week_col: str = "week", last_week: Column | None = None) -> DataFrame:
     """Add the missing weeks between each series' first and last week.
 
     ``fills`` maps a column to the value it takes in an added week.  When
     ``last_week`` is given, every series runs to that week instead of its own
-    last one.
+    last one.  Each row adds the weeks up to the next row, so the series is read
+    once.
     """
     keys = list(keys)
-    bounds = df.groupBy(*keys).agg(F.min(week_col).alias("_first"), F.max(week_col).alias("_last"))
-    if last_week is not None:
-        bounds = bounds.withColumn("_last", last_week)
-    calendar = week_calendar(bounds, "_first", "_last", keys, week_col)
-    joined = calendar.join(df, [*keys, week_col], "left")
-    return joined.select(*keys, week_col, *[
-        (F.coalesce(F.col(c), fills[c]) if c in fills else F.col(c)).alias(c)
+    following = F.lead(week_col).over(Window.partitionBy(*keys).orderBy(week_col))
+    last = F.col(week_col) if last_week is None else last_week
+    spread = df.withColumn("_until", F.coalesce(F.date_sub(following, 7), last)).withColumn(
+        "_week", F.explode(F.sequence(week_col, "_until", F.expr("INTERVAL 7 DAYS"))))
+    observed = F.col("_week") == F.col(week_col)
+    return spread.select(*keys, F.col("_week").alias(week_col), *[
+        (F.coalesce(F.when(observed, F.col(c)), fills[c]) if c in fills else F.when(observed, F.col(c))).alias(c)
         for c in df.columns if c not in keys and c != week_col
     ])
 
@@ -96,6 +90,20 @@ def weeks_from_code_totals(per_code: DataFrame) -> DataFrame:
     return fill_demand_gaps(modal_of_weeks(per_code))
 
 
+def monthly_demand(dated: DataFrame) -> DataFrame:
+    """Revenue and units per calendar month, labelled by its last day, empty months included."""
+    months = dated.groupBy(F.last_day("invoice_date").alias("month")).agg(
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity"))
+    following = F.lead("month").over(Window.orderBy("month"))  # one row per month
+    until = F.coalesce(F.add_months(following, -1), F.col("month"))
+    spread = months.withColumn("_until", F.last_day(until)).withColumn("_month", F.explode(F.sequence(
+        F.trunc("month", "month"), F.trunc("_until", "month"), F.expr("INTERVAL 1 MONTH"))))
+    observed = F.last_day("_month") == F.col("month")
+    return spread.select(F.last_day("_month").alias("month"), *[
+        F.when(observed, F.col(c)).otherwise(F.lit(0).cast(months.schema[c].dataType)).alias(c)
+        for c in ("revenue", "quantity")])
+
+
 def modal_weeks(weekly: DataFrame, top: DataFrame) -> DataFrame:
     """Weeks whose modal product is in ``top`` (a bounded top-k list, broadcast)."""
     codes = F.broadcast(top.select("stock_code"))

@@ -65,6 +65,11 @@ def negative_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.negative_value_counts(load_inputs(spark, folder))
 
 
+def export_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the two exports overlap each month, which gross figures count twice."""
+    return C.export_overlap_audit(load_inputs(spark, folder))
+
+
 def tie_order(lines: DataFrame, key: str) -> list[Column]:
     """The other columns, so that lines with one frequent key value are sorted in several tasks."""
     return [F.asc(c) for c in lines.columns if c != key]
@@ -190,3 +195,15 @@ SELECT CAST(count(*) FILTER (WHERE l.price < 0) AS BIGINT) AS negative_price_cou
        CAST(count(*) FILTER (WHERE l.quantity < 0) AS BIGINT) AS negative_quantity_count
 FROM ({RAW_LINES_SQL}) l JOIN product_info p ON l.stock_code = p.stock_code
 """
+
+EXPORT_OVERLAP_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT invoice, stock_code, quantity, invoice_date_raw, price, customer_id,
+         count(*) FILTER (side = 1) AS n1, count(*) FILTER (side = 2) AS n2
+  FROM (SELECT *, 1 AS side FROM retail_txn_01 UNION ALL BY NAME SELECT *, 2 AS side FROM retail_txn_02) u
+  GROUP BY ALL)
+SELECT last_day({PARSED_DATE_SQL.format(t="invoice_date_raw")}) AS month, CAST(sum(n1) AS BIGINT) AS lines_01,
+       CAST(sum(n2) AS BIGINT) AS lines_02, CAST(sum(least(n1, n2)) AS BIGINT) AS shared_lines,
+       CAST(sum(least(n1, n2) * abs(quantity) * abs(price)) AS DECIMAL(38,4)) AS shared_revenue
+FROM c GROUP BY 1
+"""

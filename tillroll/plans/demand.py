@@ -40,6 +40,11 @@ def weekly_demand(spark: SparkSession, folder: str) -> DataFrame:
     return TS.weekly_demand(C.dated_lines(load_inputs(spark, folder)))
 
 
+def monthly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per calendar month over all products, for seasonal charts."""
+    return TS.monthly_demand(C.dated_lines(load_inputs(spark, folder)))
+
+
 def modal_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks whose modal product is one of the ten best sellers."""
     return demand_frames(load_inputs(spark, folder))["modal"]
@@ -191,3 +196,12 @@ SELECT CAST(k AS INTEGER) AS lag,
             ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1)) / (SELECT n FROM s)) END AS band
 FROM r
 """
+
+MONTHLY_DEMAND_SQL = f"""
+WITH m AS (SELECT date_trunc('month', invoice_date) AS start, sum(revenue) AS revenue, sum(quantity) AS quantity
+           FROM ({DATED_LINES_SQL}) l GROUP BY 1),
+span AS (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM m)
+SELECT last_day(CAST(span.start AS DATE)) AS month, CAST(coalesce(revenue, 0) AS DECIMAL(38,4)) AS revenue,
+       CAST(coalesce(quantity, 0) AS BIGINT) AS quantity
+FROM span LEFT JOIN m ON span.start = m.start
+"""
