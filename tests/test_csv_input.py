@@ -1,6 +1,6 @@
 import pytest
 
-from tillroll.schemas import LINE_SCHEMA
+from tillroll.schemas import LINE_SCHEMA, PRODUCT_SCHEMA
 from tillroll.sources.csv import read_csv
 
 
@@ -14,3 +14,14 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path):
         ("1", "10", "2", "2023-01-05", "1.5000", "7"), ("2", "11a", "-1", "06/01/2023", "2.2500", "None")]
     with pytest.raises(ValueError, match="quantity"):
         read_csv(spark, str(short), LINE_SCHEMA)
+
+
+def test_text_is_kept_and_lost_digits_stop_the_job(spark, tmp_path):
+    products, lines = tmp_path / "products.csv", tmp_path / "lines.csv"
+    products.write_text('Description,StockCode\n" two\nlines, ""quoted"" ",007\nn/a,NA\n NA ,8\n')
+    got = read_csv(spark, str(products), PRODUCT_SCHEMA).collect()
+    assert [tuple(r) for r in got] == [("007", ' two\nlines, "quoted" '), (None, None), ("8", " NA ")]
+    for number in ("1.5", "many"):
+        lines.write_text(f"Invoice,StockCode,Quantity,InvoiceDate,Price,Customer ID\n1,10,{number},,1,\n")
+        with pytest.raises(Exception, match="quantity is not a bigint"):
+            read_csv(spark, str(lines), LINE_SCHEMA).collect()

@@ -4,6 +4,8 @@ Each streaming query reads the exports as arriving files and returns its stored
 table once every file is processed; it must equal the batch reference SQL.
 """
 
+import shutil
+
 import pytest
 
 from tests.frames import assert_same_rows, data_dir, duck
@@ -77,3 +79,20 @@ def test_residual_histogram_counts_every_prediction(modal_backtest):
         bins = [h for h in hist if h.model == model]
         assert len(bins) == 20
         assert sum(h["count"] for h in bins) == n
+
+
+@pytest.mark.parametrize("query,sql", [
+    (SJ.stream_net_lines, LC.NET_LINES_SQL), (SJ.stream_customer_summary, RP.NET_CUSTOMER_SUMMARY_SQL)])
+def test_a_stream_carries_on_with_new_files(spark, tmp_path, query, sql):
+    folder, storage = tmp_path / "exports", str(tmp_path / "storage")
+    folder.mkdir()
+
+    def arrive(*names):
+        for name in names:
+            shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", folder)
+
+    arrive("product_info", "customer_demo", "retail_txn_01")
+    assert query(spark, str(folder), storage=storage).count() > 0
+    arrive("retail_txn_02")
+    after = query(spark, str(folder), storage=storage)
+    assert_same_rows(after, duck(str(folder)), sql)

@@ -10,6 +10,7 @@ from tillroll.operators.ordering import with_position
 from tillroll.operators.rankings import best_line_per_product as best_lines
 from tillroll.operators.rankings import top_k
 from tillroll.sources.catalog import create_table_as, new_database, save_table
+from tillroll.sources.csv import load_csv_inputs
 from tillroll.sources.retail import load_inputs
 
 GROSS_TABLE = "gross_lines"
@@ -33,6 +34,11 @@ def gross_lines(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(C.gross_lines(load_inputs(spark, folder)), GROSS_TABLE)
 
 
+def gross_lines_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross line table over a folder of CSV exports."""
+    return C.gross_lines(load_csv_inputs(spark, folder))
+
+
 def invoice_date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each distinct invoice date text reads under the six-layout rule."""
     return C.invoice_date_parse_audit(load_inputs(spark, folder))

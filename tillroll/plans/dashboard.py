@@ -8,7 +8,7 @@ steps read are materialised once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tillroll.plans.demand import default_code, demand_frames, history_of
 from tillroll.plans.forecasts import forecast_history
 from tillroll.plans.models import modal_backtest_frames
 from tillroll.session import checkpoint_dir
+from tillroll.sources.catalog import new_database, save_table
 from tillroll.sources.retail import RetailInputs, load_inputs
 
 
@@ -61,6 +62,14 @@ def run_dashboard(inputs: RetailInputs, code: str | None = None) -> DashboardRun
     )
 
 
-def forecast_dashboard_job(spark: SparkSession, folder: str, code: str | None = None) -> DataFrame:
-    """The dashboard run; returns the chosen product's fifteen-week forecast."""
-    return run_dashboard(load_inputs(spark, folder), code).forecast
+def forecast_dashboard_job(spark: SparkSession, folder: str, code: str | None = None,
+                           database: str | None = None) -> DataFrame:
+    """The dashboard run; returns the chosen product's fifteen-week forecast.
+
+    Every table of the run is stored in ``database`` under its name in
+    DashboardRun, replacing that of an earlier run (a fresh database when omitted).
+    """
+    run = run_dashboard(load_inputs(spark, folder), code)
+    database = database or new_database(spark, "retail_dashboard")
+    stored = {f.name: save_table(getattr(run, f.name), f.name, database) for f in fields(run)}
+    return stored["forecast"]

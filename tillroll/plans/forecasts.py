@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillroll.operators import arima as A
 from tillroll.operators import consolidate as C
 from tillroll.operators import timeseries as TS
 from tillroll.plans.demand import default_code, demand_frames, history_of
+from tillroll.session import checkpoint_dir
 from tillroll.sources.retail import load_inputs
 
 FORECAST_COLUMNS = ["stock_code", "step", "week", "forecast"]
@@ -55,3 +58,30 @@ def dashboard_forecast(spark: SparkSession, folder: str, code: str | None = None
 def top_product_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard forecasts of all ten top products at once."""
     return forecast_history(demand_frames(load_inputs(spark, folder))["modal"])
+
+
+def forecast_accuracy(panel: DataFrame, origin: datetime.date) -> DataFrame:
+    """Errors of every product's forecast made at week ``origin``, over the fifteen weeks after it.
+
+    The errors of repeating the last known quantity stand beside them.
+    """
+    checkpoint_dir(panel.sparkSession)
+    origin = F.lit(origin)
+    fits = A.arima_fits(panel.where(F.col("week") <= origin), ["stock_code"]).checkpoint()  # one row per product
+    forecasts = A.arima_forecasts(fits, ["stock_code"], start_offset=1).select("stock_code", "week", "forecast")
+    tests = panel.where((F.col("week") > origin) & (F.col("week") <= F.date_add(origin, 7 * A.HORIZON)))
+    tests = tests.select("stock_code", "week", F.col("quantity").cast("double").alias("actual"))
+    compared = (fits.select("stock_code", "n_weeks", "status", "last_level").join(tests, "stock_code", "left")
+                .join(forecasts, ["stock_code", "week"], "left"))
+    error, naive = F.col("actual") - F.col("forecast"), F.col("actual") - F.col("last_level")
+    return compared.groupBy("stock_code", "n_weeks", "status").agg(
+        F.count("actual").cast("int").alias("test_weeks"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(naive * naive)).alias("naive_rmse"), F.avg(F.abs(naive)).alias("naive_mae"),
+    ).select("stock_code", "n_weeks", "test_weeks", "status", "rmse", "mae", "naive_rmse", "naive_mae")
+
+
+def forecast_accuracy_job(spark: SparkSession, folder: str,
+                          origin: datetime.date = datetime.date(2023, 9, 3)) -> DataFrame:
+    """How well the demand forecasts would have done from week ``origin`` on, for every product."""
+    return forecast_accuracy(_panel(spark, folder), origin)

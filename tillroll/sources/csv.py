@@ -1,10 +1,10 @@
 """CSV exports with a header row, read by column name into a fixed schema.
 
 Exports come from spreadsheets: the customer file starts with a byte-order mark,
-headers may carry spaces ("Customer ID"), and numbers may be written as "3.0".
-Every field is read as text, tokens that mean "missing" become null, and each
-column is converted with a non-failing cast; identifiers go through decimal so
-that "3.0" reads as 3 instead of null.
+headers may carry spaces ("Customer ID"), and ids may be written as "3.0".
+Text is kept exactly as it is, line breaks in quotes included; a field that
+consists of a missing-value marker is null.  A number that cannot be read, or
+would lose digits, stops the job.
 """
 
 from __future__ import annotations
@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text that spreadsheet exports use for an empty cell; read as null.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "<NA>"]
+from tillroll.schemas import CUSTOMER_SCHEMA, LINE_SCHEMA, PRODUCT_SCHEMA
+from tillroll.sources.retail import CUSTOMERS, LINES_01, LINES_02, PRODUCTS, RetailInputs
+
+# Fields that stand for a missing value.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def header_key(name: str) -> str:
@@ -27,13 +31,14 @@ def header_key(name: str) -> str:
     return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
-    cleaned = F.when(F.trim(text).isin(MISSING_TOKENS), None).otherwise(text)
-    if isinstance(data_type, T.StringType):
+def _typed(text: Column, field: T.StructField) -> Column:
+    cleaned = F.when(~text.isin(MISSING_TOKENS), text)
+    if isinstance(field.dataType, T.StringType):
         return cleaned
-    if isinstance(data_type, (T.LongType, T.IntegerType)):
-        return F.trim(cleaned).try_cast(T.DecimalType(38, 6)).try_cast(data_type)
-    return F.trim(cleaned).try_cast(data_type)
+    exact = cleaned.try_cast(T.DecimalType(38, 12))
+    value = exact.try_cast(field.dataType)
+    problem = F.raise_error(F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), cleaned))
+    return F.when(cleaned.isNull() | (value == exact), value).otherwise(problem.cast(field.dataType))
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
@@ -52,7 +57,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
 
 
 def _read_one(spark: SparkSession, path: str, schema: T.StructType, aliases: dict[str, str]) -> DataFrame:
-    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    raw = spark.read.options(header=True, encoding="UTF-8", multiLine=True, escape='"').csv(path)
     by_key = {header_key(c): c for c in raw.columns}
     columns = []
     for field in schema.fields:
@@ -60,5 +65,14 @@ def _read_one(spark: SparkSession, path: str, schema: T.StructType, aliases: dic
         source = aliases.get(field.name) or by_key.get(field.name) or by_key.get(field.name.removesuffix("_raw"))
         if source is None:
             raise ValueError(f"{path} has no column for {field.name}; its header is {raw.columns}")
-        columns.append(_typed(F.col(f"`{source}`"), field.dataType).alias(field.name))
+        columns.append(_typed(F.col(f"`{source}`"), field).alias(field.name))
     return raw.select(columns)
+
+
+def load_csv_inputs(spark: SparkSession, folder: str) -> RetailInputs:
+    """Read the four inputs from ``<folder>/<name>.csv``, each a file or a folder of files with one header."""
+    def table(name: str, schema: T.StructType) -> DataFrame:
+        return read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
+
+    return RetailInputs(table(LINES_01, LINE_SCHEMA), table(LINES_02, LINE_SCHEMA),
+                        table(PRODUCTS, PRODUCT_SCHEMA), table(CUSTOMERS, CUSTOMER_SCHEMA))

@@ -2,9 +2,9 @@
 
 Every job reads the export files as a stream (``maxFilesPerTrigger`` files per
 micro-batch), reads the product and customer files whole, and keeps a stored
-result current.  The registered entry points process all files present
-(``availableNow``) into a fresh folder under the shared checkpoint folder and
-return the stored result.
+result current.  The entry points process all new files (``availableNow``) and
+return the stored result.  Given the same storage path again, they carry on where
+the last run stopped.
 
 State lives where Spark can recover it: streaming deduplication and running
 aggregates use the state store (configure the RocksDB provider for large
@@ -23,9 +23,9 @@ from tillroll.operators import consolidate as C
 from tillroll.operators import rankings as R
 from tillroll.operators import summaries as S
 from tillroll.operators import timeseries as TS
-from tillroll.schemas import LINE_COLUMNS, LINE_SCHEMA
+from tillroll.schemas import CUSTOMER_SCHEMA, LINE_COLUMNS, LINE_SCHEMA, PRODUCT_SCHEMA
 from tillroll.session import scratch_path
-from tillroll.sources.retail import LINES_01, LINES_02, conform, load_inputs
+from tillroll.sources.retail import CUSTOMERS, LINES_01, LINES_02, PRODUCTS, conform, read_parquet_table, table_path
 from tillroll.streaming.sinks import AppendLog, ChangeLog
 
 EXPORT_GLOB = "{" + f"{LINES_01},{LINES_02}" + "}.parquet"
@@ -53,8 +53,8 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 def dimensions(spark: SparkSession, folder: str):
-    inputs = load_inputs(spark, folder)
-    return inputs.products, inputs.customers
+    return (read_parquet_table(spark, table_path(folder, PRODUCTS), PRODUCT_SCHEMA),
+            read_parquet_table(spark, table_path(folder, CUSTOMERS), CUSTOMER_SCHEMA))
 
 
 def run_stream(stream: DataFrame, handle, paths: StreamPaths, output_mode: str = "append") -> None:
@@ -228,57 +228,56 @@ def stream_top_products_into(spark, source, folder, paths: StreamPaths, files_pe
     return sink
 
 
-# Entry points: process every export file in ``folder`` into a fresh location. --------
+# Entry points: process the export files in ``folder`` that ``storage`` has not seen yet. --------
+# Pass the same storage path on every run to carry on; without one, a run starts afresh.
 
-def _fresh(spark: SparkSession, name: str) -> StreamPaths:
-    return StreamPaths(scratch_path(spark, name))
+def _paths(spark: SparkSession, name: str, storage: str | None) -> StreamPaths:
+    return StreamPaths(storage.rstrip("/") if storage else scratch_path(spark, name))
 
 
 def _source(folder: str) -> str:
     return f"{folder.rstrip('/')}/{EXPORT_GLOB}"
 
 
-def stream_gross_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gross_lines(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Gross lines kept current as export files arrive (appended per batch)."""
-    return stream_gross_lines_into(spark, _source(folder), folder, _fresh(spark, "gross")).table(spark)
+    return stream_gross_lines_into(spark, _source(folder), folder, _paths(spark, "gross", storage)).table(spark)
 
 
-def stream_net_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_net_lines(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Deduplicated star-joined lines; only raw lines not seen before are appended."""
-    return stream_net_lines_into(spark, _source(folder), folder, _fresh(spark, "net")).table(spark)
+    return stream_net_lines_into(spark, _source(folder), folder, _paths(spark, "net", storage)).table(spark)
 
 
-def stream_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rejected_lines(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Quarantine of arriving lines the demand consolidation cannot use, with reasons."""
-    return stream_rejected_lines_into(spark, _source(folder), folder, _fresh(spark, "rejected")).table(spark)
+    return stream_rejected_lines_into(spark, _source(folder), folder, _paths(spark, "rejected", storage)).table(spark)
 
 
-def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_summary(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Net per-customer summary, upserted by customer as batches arrive."""
-    return stream_keyed_summary_into(spark, _source(folder), folder, _fresh(spark, "customers"),
+    return stream_keyed_summary_into(spark, _source(folder), folder, _paths(spark, "customers", storage),
                                      "customer_id").table(spark)
 
 
-def stream_item_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_item_summary(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Net per-product summary, upserted by product as batches arrive."""
-    return stream_keyed_summary_into(spark, _source(folder), folder, _fresh(spark, "items"),
+    return stream_keyed_summary_into(spark, _source(folder), folder, _paths(spark, "items", storage),
                                      "stock_code").table(spark)
 
 
-def stream_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_invoice_summary(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Net per-invoice summary; invoices spanning batches end as one row."""
-    return stream_invoice_summary_into(spark, _source(folder), folder, _fresh(spark, "invoices")).table(spark)
+    return stream_invoice_summary_into(spark, _source(folder), folder, _paths(spark, "invoices", storage)).table(spark)
 
 
-def stream_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_demand(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Weekly demand kept current as files arrive; gap weeks filled when read."""
-    weeks = stream_weekly_demand_into(spark, _source(folder), folder, _fresh(spark, "weekly")).table(spark)
+    weeks = stream_weekly_demand_into(spark, _source(folder), folder, _paths(spark, "weekly", storage)).table(spark)
     return TS.fill_demand_gaps(weeks)
 
 
-def stream_top_products(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def stream_top_products(spark: SparkSession, folder: str, k: int = 10, storage: str | None = None) -> DataFrame:
     """Ten best sellers by units from per-product totals kept across batches."""
-    totals = stream_top_products_into(spark, _source(folder), folder, _fresh(spark, "top")).table(spark)
+    totals = stream_top_products_into(spark, _source(folder), folder, _paths(spark, "top", storage)).table(spark)
     return R.top_k(totals, [F.desc("total_quantity"), F.asc("stock_code")], k)
-
-
