@@ -55,9 +55,12 @@ class SecretScanner:
         found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-        known = list(found)
+        known, i, covered = sorted(found), 0, 0
         for m in CANDIDATE.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in known) and self.is_random(m[0]):
+            while i < len(known) and known[i][0] < m.end():
+                covered = max(covered, known[i][2])
+                i += 1
+            if covered <= m.start() and self.is_random(m[0]):
                 found.append((m.start(), 3, m.end()))
         return sorted(found)
 
