@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
@@ -123,6 +124,26 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_a_middle_text_numbered_last_links_its_neighbours(spark):
+    """The outer texts of each chain share no key, and the middle one comes after both."""
+    shingler, chains = near_dedup.Shingler(1), []
+    keys = lambda s: {(a, b) for bands in [near_dedup.band_keys(s)] for a in bands[:8] for b in bands[8:]}
+    seed = 0
+    while len(chains) < 5:
+        seed += 1
+        # Two versions of a made-up text, each with 20 of its 200 words replaced: 0.82 from the text, 0.67 apart.
+        middle = [f"w{seed}x{i}" for i in range(200)]
+        texts = [" ".join(words) for words in (
+            [f"a{w}" for w in middle[:20]] + middle[20:], middle, middle[:180] + [f"b{w}" for w in middle[180:]])]
+        a, b, c = map(shingler, texts)
+        places = [xxhash.xxh3_128_hexdigest(s.tobytes()) for s in (a, b, c)]
+        if places[1] == max(places) and not keys(a) & keys(c) and keys(a) & keys(b) and keys(b) & keys(c):
+            chains.append(texts)
+    rows = [(10 * i + j, text) for i, texts in enumerate(chains) for j, text in enumerate(texts)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 10 * 10 for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(10, 60)] + [(3, 5), (5, 4)], "a long, b long")
     got = dict(components.connected_components(links).collect())

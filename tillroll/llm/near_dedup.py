@@ -179,15 +179,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def root_of(node: str):
         return roots.select(F.col("node").alias(node), F.col("root").alias(f"{node}_root"))
 
-    placed = shared.select("lead", "node").join(root_of("lead"), "lead", "left").join(root_of("node"), "node", "left")
+    placed = (shared.join(first.select("node", F.col("group").alias("first_lead")), "node")
+              .join(root_of("lead"), "lead", "left").join(root_of("node"), "node", "left"))
     placed = stored(placed.select(
-        "lead", "node", F.coalesce("lead_root", "lead").alias("group"),
+        "lead", "node", (F.col("lead") != F.col("first_lead")).alias("later"),
+        F.coalesce("lead_root", "lead").alias("group"),
         (F.coalesce("lead_root", "lead") != F.coalesce("node_root", "node")).alias("probe")), "placed")
     members = placed.select("group", "node", "probe").union(
         placed.select("group", F.col("lead").alias("node"), F.lit(False).alias("probe"))).distinct()
-    # A single text left beside a single leader has been compared with it already.
-    open_groups = members.groupBy("group").agg(
+    # A single text left beside a single leader has been compared with it only if that was its first one.
+    unmet = placed.where("probe and later").select("group").distinct()
+    crowded = members.groupBy("group").agg(
         F.max("probe").alias("open"), F.count(F.lit(1)).alias("n")).where("open and n > 2").select("group")
+    open_groups = unmet.union(crowded).distinct()
     rest = stored(members.join(stored(open_groups, "open-groups"), "group", "left_semi"), "second-groups")
     more = confirmed_links(rest, texts, words, percent, joined=True)
     links = stored(links.union(more), "all-links")
