@@ -38,7 +38,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Keep documents whose language is one of those the corpus names.
 
     The languages are learned from the rows that have one.  Texts without a
-    letter go, and those whose two likeliest languages compress equally well.
+    letter go, and those whose two likeliest languages compress about equally well, as texts
+    in other languages do.
     """
     model = language_id.learn_languages(docs)
     found = docs.withColumn("_language", language_id.identify_languages(docs, model))

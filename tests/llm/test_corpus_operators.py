@@ -4,6 +4,7 @@ All texts, keys and labels here are made up for the tests.
 """
 
 import hashlib
+import inspect
 import os
 import random
 import re
@@ -195,6 +196,21 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert language_id.learn_languages(empty).samples == {}
 
 
+def test_texts_in_an_unknown_language_are_not_reliable():
+    rng = random.Random(8)
+    # Three made-up languages of 300 words each; the model knows two.
+    words = [["".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(300)]
+             for letters in ("etaoinshr", "enirstaudh", "aeiknlstouv")]
+    write = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    model = language_id.LanguageModel({name: write(i, 8000).encode() for i, name in enumerate(["one", "two"])})
+    compressors = model.compressors()
+    least = inspect.signature(language_id.identify_languages).parameters["min_margin"].default
+    reliable = lambda lang, n: sum(model.predict(write(lang, n), compressors)[2] >= least for _ in range(100))
+    assert reliable(2, 100) <= 10
+    assert reliable(0, 100) == reliable(1, 100) == 100
+    assert reliable(0, 12) >= 95 and reliable(1, 12) >= 95
+
+
 def test_secrets_are_found_and_digests_are_not():
     ranks = secret_scan.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     scan = secret_scan.SecretScanner(ranks, 2.2).scan

@@ -46,10 +46,10 @@ class LanguageModel:
             found.append(zstandard.ZstdCompressor(dict_data=data, write_dict_id=False))
         return found
 
-    def predict(self, text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, int]:
-        """Language, score, and by how many bytes it beats the next one."""
+    def predict(self, text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, float]:
+        """Language, score, and how much larger the next one's size is, as a share of the smallest."""
         if not text or not compressors or not any(c.isalpha() for c in text):
-            return UNKNOWN, 0.0, 0
+            return UNKNOWN, 0.0, 0.0
         # Blocks keep a long text from serving as its own dictionary.
         data, step = plain(text), self.block_bytes
         blocks = [data[i:i + step] for i in range(0, len(data), step)]
@@ -57,7 +57,7 @@ class LanguageModel:
         best = int(sizes.argmin())
         others = np.delete(sizes, best)
         score = 1 / np.exp((sizes[best] - sizes) / self.byte_scale).sum()
-        margin = int(others.min() - sizes[best]) if len(others) else len(data)
+        margin = float(others.min() / sizes[best] - 1) if len(others) else 1.0
         return list(self.samples)[best], float(score), margin
 
 
@@ -81,11 +81,13 @@ def learn_languages(docs: DataFrame, samples: int = 512, sample_chars: int = 160
     return LanguageModel({lang: b" ".join(map(plain, rows.passage[rows.lang == lang])) for lang in order})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: int = 1,
+def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.05,
                        text_col: str = "text") -> Column:
     """A struct column: ``lang``, ``score`` (0 to 1), and ``reliable``, false where the margin is narrow.
 
-    ``min_margin`` is in bytes.  Null texts and those without a letter are
+    ``min_margin`` is a share of the compressed size.  Texts in a language that the
+    model does not know compress about equally badly with all dictionaries, and
+    mostly stay below it.  Null texts and those without a letter are
     ``und`` with score 0, as is everything when the model knows no language.
     Equal sizes go to the language with more training rows.
     """
