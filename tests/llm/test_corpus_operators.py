@@ -219,6 +219,8 @@ def test_secrets_are_found_and_digests_are_not():
     assert scan("token=abc") == [] and scan("AKIA" + "A1" * 8) == [(0, 1, 20)]
     assert scan("x" + hashlib.md5(b"a").hexdigest()) == [(1, 2, 33)]
     assert scan("key qX7vT9zKp2LmW4rB8sNd here") == [(4, 3, 24)]
+    assert scan("key qXkvTfzKpRLmWgrBnsNdhJ here") == [(4, 3, 26)]
+    assert scan("see internationalization/configuration-overview") == []
     assert scan("a 123e4567-e89b-12d3-a456-426614174000") == []
     assert scan("D41D8CD98F00B204E9800998ECF8427E internationalization-2024-report") == []
 
