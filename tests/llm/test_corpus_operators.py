@@ -182,6 +182,15 @@ def test_near_matches_allow_other_order(spark):
     assert got == {1: (0, ["q"]), 2: (0, [])}
 
 
+def test_near_matches_belong_to_their_own_document(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    texts = ["a clean text", " ".join(words[::-1]), "another clean text"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    item = spark.createDataFrame([("q", " ".join(words))], "item_id string, text string")
+    got = {r.doc_id: r.near_items for r in decontamination.contamination_report(docs, item).collect()}
+    assert got == {0: [], 1: ["q"], 2: []}
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     rng = random.Random(2)
     words = {"en": "the and house with river green their would".split(),

@@ -67,7 +67,10 @@ class Segment:
         return starts
 
     def close(self, window: tuple[int, ...], stretch: int) -> np.ndarray:
-        """Starts of stretches that hold all of the window's terms, at most one for each of the rarest."""
+        """Starts of stretches that hold all of the window's terms, at most one for each of the rarest.
+
+        Each starts at one of the terms, and so inside the document that holds them.
+        """
         lists = sorted((self.lists[t] for t in set(window)), key=len)
         anchors = lists[0]
         for others in lists[1:]:  # a first sieve: every term near the rarest one
@@ -81,7 +84,7 @@ class Segment:
             for others in lists[1:]:
                 at = np.searchsorted(others, starts)
                 starts = starts[(at < len(others)) & (others[np.minimum(at, len(others) - 1)] < starts + stretch)]
-            found += starts[:1].tolist()
+            found += starts[-1:].tolist()
         return np.array(found, dtype=np.int64)
 
 
