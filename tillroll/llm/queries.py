@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, exact_dedup, importance, language_id, mixing, near_dedup, secret_scan, sharding,
-    token_counts, toxicity)
+    decontamination, exact_dedup, importance, language_id, mixing, near_dedup, periodic_runs, phrases, secret_scan,
+    sharding, simhash_dedup, token_counts, toxicity)
 from tillroll.llm.tables import read_table
 
 SHARDS = 8
@@ -122,3 +122,34 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.select("doc_id", "text", F.sha2(exact_dedup.normalized("text"), 256).alias("text_sha256"))
     return exact_dedup.exact_duplicates(docs).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def similar_fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint over three-word shingles, and its group of close fingerprints."""
+    found = simhash_dedup.simhash_duplicates(read_table(spark, folder, "documents"), words=3)
+    return found.select("doc_id", simhash_dedup.hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: how many, the one repeated most often, and checksums.
+
+    ``runs_sha256`` covers a line of start, length and period for every run,
+    ``collapsed_sha256`` the text with every run reduced to its first period.
+    Of runs repeated equally often, the one that starts first counts.
+    """
+    found = docs.select("doc_id", periodic_runs.find_runs(docs).alias("found")).select("doc_id", "found.*")
+    most = F.get(F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(F.signum(b["length"] * a["period"] - a["length"] * b["period"]), F.lit(0.0)),
+        F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)),
+        F.signum(a["period"] - b["period"])).cast("int")), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
