@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.autocorrelation import acf, pacf_from_acf
-from tillroll.session import ship_code_with_tasks, spread_groups
+from tillroll.session import apply_per_group, ship_code_with_tasks
 
 AR_ORDER = 5
 MIN_POINTS = 12
@@ -210,7 +210,7 @@ def arima_fits(series: DataFrame, keys: list[str], value_col: str = "quantity",
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
     schema = (f"{key_ddl}, n_weeks int, status string, coefficients array<double>, "
               f"last_week date, last_level bigint, last_differences array<bigint>")
-    return spread_groups(frame, keys).groupBy(*keys).applyInPandas(per_series, schema)
+    return apply_per_group(frame, keys, per_series, schema)
 
 
 def arima_forecasts(fits: DataFrame, keys: list[str], steps: int = HORIZON,

@@ -1,14 +1,13 @@
 """Box-plot statistics, outliers and equal-width histograms.
 
 Exact quartiles use linear interpolation between order statistics: the
-p-quantile sits at zero-based position p*(n-1) of the sorted values.  Instead of
-an in-memory percentile aggregate (which holds every value in one buffer), the
-values are sorted in parallel and numbered (see ``ordering.with_position``);
-only the few order statistics the three quartiles need are read back.
+p-quantile sits at zero-based position p*(n-1) of the sorted values.  The values
+are never sorted.  They are counted in ranges, and the range that holds a wanted
+position is divided again, until all values in it are the same.  Each pass sends
+a few thousand counts at most, however many values are equal.
 
 Fences are Q1 - 1.5*IQR and Q3 + 1.5*IQR.  Whiskers are the most extreme values
-inside the fences; outliers lie strictly outside.  The quartiles are one row,
-read once and placed in the plan as literals.
+inside the fences; outliers lie strictly outside.
 """
 
 from __future__ import annotations
@@ -18,58 +17,75 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import with_position
-
 QUARTILES = (0.25, 0.5, 0.75)
+RANGES = 1000  # into which a range of values is divided in one pass
 BOX_COLUMNS = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"]
 
 
-def exact_quartiles(values: DataFrame, col: str) -> DataFrame:
-    """One row (q1, median, q3) by linear interpolation; nulls when empty.
-
-    The value count is read first (one aggregate job), so the wanted positions
-    are plain numbers in the filter over the numbered values.
+def order_statistics(values: DataFrame, col: str, positions: set[int], ranges: int = RANGES) -> dict[int, float]:
+    """The values at some zero-based positions of the sorted column, which holds finite doubles."""
+    v = F.col(col)
+    low, high = values.agg(F.min(v), F.max(v)).first()
+    found = {}
+    open_ranges = [(low, high, 0, sorted(positions))]  # with the number of values below, and the positions inside
+    while open_ranges:
+        place = F.lit(None).cast("bigint")
+        for i, (low, high, _, _) in enumerate(open_ranges):
+            # Halves keep the width of any range finite.
+            share = (v / 2 - F.lit(low / 2)) / F.lit(high / 2 - low / 2)
+            part = F.least(F.floor(share * ranges), F.lit(ranges - 1))
+            place = F.when((v >= low) & (v <= high), F.lit(i * ranges) + part if low < high else F.lit(i * ranges)).otherwise(place)
+        parts = values.groupBy(place.alias("place")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(v).alias("low"), F.max(v).alias("high")).where("place is not null").collect()
+        divided = []
+        for i, (_, _, below, wanted) in enumerate(open_ranges):
+            for part in sorted((p for p in parts if p.place // ranges == i), key=lambda p: p.place):
+                inside = [position for position in wanted if below <= position < below + part.n]
+                if inside and part.low == part.high:
+                    found.update(dict.fromkeys(inside, part.low))
+                elif inside:
+                    divided.append((part.low, part.high, below, inside))
+                below += part.n
+        open_ranges = divided
+    return found
+
+
+def exact_quartiles(values: DataFrame, col: str) -> tuple[float, float, float] | None:
+    """q1, median and q3 by linear interpolation; None without values.
+
+    ``values`` is read once for every pass, so it should be stored.
     """
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     n = v.count()
-    numbered = with_position(v, [F.asc("v")])
-    idx = F.col("position") - 1
-    cols, wanted = [], set()
-    for name, p in zip(("q1", "median", "q3"), QUARTILES):
-        pos = (n - 1) * p
-        lo, hi = math.floor(pos), math.ceil(pos)
-        wanted.update((lo, hi))
-        v_lo = F.max(F.when(idx == lo, F.col("v")))
-        v_hi = F.max(F.when(idx == hi, F.col("v")))
-        cols.append((v_lo + (v_hi - v_lo) * F.lit(pos - lo)).alias(name))
-    return numbered.where(idx.isin(sorted(wanted))).agg(*cols)
-
-
-def approx_quartiles(values: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:
-    """One row (q1, median, q3) from Spark's streaming quantile summary.
+    if not n:
+        return None
+    places = [(n - 1) * p for p in QUARTILES]
+    found = order_statistics(v, "v", {f(place) for place in places for f in (math.floor, math.ceil)})
+    return tuple(found[math.floor(p)] + (found[math.ceil(p)] - found[math.floor(p)]) * (p - math.floor(p)) for p in places)
+
+
+def approx_quartiles(values: DataFrame, col: str, accuracy: int = 10000) -> tuple[float, float, float] | None:
+    """q1, median and q3 from Spark's streaming quantile summary; None without values.
 
     Each returned value is an input value whose rank is within n/accuracy of
     the exact position.
     """
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     q = F.percentile_approx("v", list(QUARTILES), accuracy)
-    return v.agg(q.alias("q")).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                                      F.col("q")[2].alias("q3"))
-
-
-def _fences(quartiles: DataFrame, whis: float):
-    """Quartiles and fences as literals, read from the one-row quartile table."""
-    row = quartiles.first()
-    q1, median, q3 = (row["q1"], row["median"], row["q3"]) if row is not None else (None,) * 3
-    if q1 is None or q3 is None:
-        low = high = None
-    else:
-        iqr = q3 - q1
-        low, high = q1 - whis * iqr, q3 + whis * iqr
+    found = v.agg(q).first()[0]
+    return tuple(found) if found else None
+
+
+def _fences(quartiles: tuple[float, float, float] | None, whis: float):
+    """Quartiles and fences as literals."""
+    q1, median, q3 = quartiles or (None,) * 3
+    low = high = None
+    if quartiles:
+        low, high = q1 - whis * (q3 - q1), q3 + whis * (q3 - q1)
     return [F.lit(x).cast("double") for x in (q1, median, q3, low, high)]
 
 
-def box_stats(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1.5) -> DataFrame:
+def box_stats(values: DataFrame, col: str, quartiles: tuple[float, float, float] | None, whis: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``col`` given its quartiles."""
     q1, median, q3, low, high = _fences(quartiles, whis)
     x = F.col(col).cast("double")
@@ -86,7 +102,7 @@ def box_stats(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1
     )
 
 
-def outliers(values: DataFrame, col: str, quartiles: DataFrame, whis: float = 1.5) -> DataFrame:
+def outliers(values: DataFrame, col: str, quartiles: tuple[float, float, float] | None, whis: float = 1.5) -> DataFrame:
     """Rows of ``values`` strictly outside the fences, with side 'low' or 'high'."""
     _, _, _, low, high = _fences(quartiles, whis)
     x = F.col(col).cast("double")

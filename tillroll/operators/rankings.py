@@ -24,6 +24,10 @@ def top_k(df: DataFrame, order: list[Column], k: int = 10, rank_col: str = "rank
 def top_products_by_demand(dated: DataFrame, k: int = 10) -> DataFrame:
     """Products with the most units over dated lines; ties to the smaller code."""
     totals = dated.groupBy("stock_code").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+    return top_products(totals, k)
+
+
+def top_products(totals: DataFrame, k: int = 10) -> DataFrame:
     return top_k(totals, [F.desc("total_quantity"), F.asc("stock_code")], k)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import week_ending
 
 
-
 def with_week(df: DataFrame, date_col: str = "invoice_date", week_col: str = "week") -> DataFrame:
     return df.withColumn(week_col, week_ending(date_col))
 
@@ -110,12 +109,19 @@ def modal_weeks(weekly: DataFrame, top: DataFrame) -> DataFrame:
     return weekly.join(codes, "stock_code", "left_semi").select("week", "stock_code", "revenue", "quantity")
 
 
-def product_week_panel(dated: DataFrame) -> DataFrame:
-    """Gap-free weekly units and revenue per product, all ending on the last week of the data."""
-    per_week = with_week(dated).groupBy("stock_code", "week").agg(
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
-    )
+def product_totals(per_code: DataFrame) -> DataFrame:
+    """Units of each product over all weeks, from per (week, product) totals."""
+    return per_code.groupBy("stock_code").agg(F.sum("_quantity").cast("bigint").alias("total_quantity"))
+
+
+def product_week_panel(per_code: DataFrame) -> DataFrame:
+    """Gap-free weekly units and revenue per product, all ending on the last week of the data.
+
+    ``per_code`` holds the totals of ``week_code_totals``.  They are read twice,
+    for the last week and for the panel, so they should be stored.
+    """
+    per_week = per_code.select("stock_code", "week", F.col("_quantity").cast("bigint").alias("quantity"),
+                               F.col("_revenue").cast("decimal(38,4)").alias("revenue"))
     last_week = per_week.select(F.max("week")).scalar()
     return fill_week_gaps(per_week, {
         "quantity": F.lit(0).cast("bigint"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.backtest import DECISION_TREE, MODEL_NAMES
-from tillroll.session import ship_code_with_tasks, spread_groups
+from tillroll.session import apply_per_group, ship_code_with_tasks
 
 BOOSTING_ROUNDS, BOOSTING_DEPTH, LEARNING_RATE = 100, 6, 0.3
 TREE_DEPTH = 30
@@ -73,5 +73,5 @@ def backtest_weeks(data: DataFrame, folds: DataFrame) -> DataFrame:
 
     rows = data.select("week", "features", "label").join(folds, "week").withColumn(
         "model", F.explode(F.array(*map(F.lit, MODEL_NAMES))))
-    return spread_groups(rows, ["model", "fold"]).groupBy("model", "fold").applyInPandas(
-        run, "model string, fold int, week date, actual double, prediction double")
+    return apply_per_group(
+        rows, ["model", "fold"], run, "model string, fold int, week date, actual double, prediction double")

@@ -13,15 +13,21 @@ from tillroll.operators import summaries as S
 from tillroll.operators import timeseries as TS
 from tillroll.plans.consolidation import DATED_LINES_SQL, PARSED_DATE_SQL
 from tillroll.plans.reports import NET_INVOICE_SUMMARY_SQL, TOP_PRODUCTS_BY_DEMAND_SQL
+from tillroll.session import stored
 from tillroll.sources.retail import RetailInputs, load_inputs
 
 
+def week_totals(inputs: RetailInputs) -> DataFrame:
+    """Totals per week and product, stored: the one pass over the lines that all weekly results share."""
+    return stored(TS.week_code_totals(C.dated_lines(inputs)), "week-totals")
+
+
 def demand_frames(inputs: RetailInputs) -> dict[str, DataFrame]:
-    """Dated lines, weekly demand, the top-product list and the modal weeks."""
-    dated = C.dated_lines(inputs)
-    weekly = TS.weekly_demand(dated)
-    top = R.top_products_by_demand(dated)
-    return {"dated": dated, "weekly": weekly, "top": top, "modal": TS.modal_weeks(weekly, top)}
+    """Week totals per product, weekly demand, the top-product list and the modal weeks."""
+    totals = week_totals(inputs)
+    weekly = TS.weeks_from_code_totals(totals)
+    top = R.top_products(TS.product_totals(totals))
+    return {"totals": totals, "weekly": weekly, "top": top, "modal": TS.modal_weeks(weekly, top)}
 
 
 def default_code(top: DataFrame) -> Column:
@@ -70,14 +76,14 @@ def weekly_sales_all_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free weekly units and revenue for every product, one common last week."""
-    return TS.product_week_panel(C.dated_lines(load_inputs(spark, folder)))
+    return TS.product_week_panel(week_totals(load_inputs(spark, folder)))
 
 
 def top_product_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The product panel restricted to the ten best sellers."""
-    dated = C.dated_lines(load_inputs(spark, folder))
-    top = F.broadcast(R.top_products_by_demand(dated).select("stock_code"))
-    return TS.product_week_panel(dated).join(top, "stock_code", "left_semi")
+    frames = demand_frames(load_inputs(spark, folder))
+    top = F.broadcast(frames["top"].select("stock_code"))  # ten codes
+    return TS.product_week_panel(frames["totals"]).join(top, "stock_code", "left_semi")
 
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,22 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import arima as A
-from tillroll.operators import consolidate as C
-from tillroll.operators import timeseries as TS
-from tillroll.plans.demand import default_code, demand_frames, history_of
+from tillroll.plans.demand import default_code, demand_frames, history_of, product_week_panel
 from tillroll.session import checkpoint_dir
 from tillroll.sources.retail import load_inputs
 
 FORECAST_COLUMNS = ["stock_code", "step", "week", "forecast"]
 
 
-def _panel(spark, folder):
-    return TS.product_week_panel(C.dated_lines(load_inputs(spark, folder)))
-
-
 def arima_fits(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA(5,1,0) fit of every product's weekly units, failures reported per product."""
-    return A.arima_fits(_panel(spark, folder), ["stock_code"])
+    return A.arima_fits(product_week_panel(spark, folder), ["stock_code"])
 
 
 def arima_forecasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +27,7 @@ def arima_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_with_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's weekly history followed by its forecast, in one long table."""
-    panel = _panel(spark, folder)
+    panel = product_week_panel(spark, folder)
     forecasts = A.arima_forecasts(A.arima_fits(panel, ["stock_code"]), ["stock_code"])
     history = panel.select("stock_code", "week", F.lit("history").alias("kind"),
                            F.col("quantity").cast("double").alias("value"))
@@ -84,4 +78,4 @@ def forecast_accuracy(panel: DataFrame, origin: datetime.date) -> DataFrame:
 def forecast_accuracy_job(spark: SparkSession, folder: str,
                           origin: datetime.date = datetime.date(2023, 9, 3)) -> DataFrame:
     """How well the demand forecasts would have done from week ``origin`` on, for every product."""
-    return forecast_accuracy(_panel(spark, folder), origin)
+    return forecast_accuracy(product_week_panel(spark, folder), origin)

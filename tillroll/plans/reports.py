@@ -9,6 +9,7 @@ from tillroll.operators import distribution as D
 from tillroll.operators import rankings as R
 from tillroll.operators import summaries as S
 from tillroll.plans.consolidation import DATED_LINES_SQL, GROSS_LINES_SQL, NET_LINES_SQL, RAW_LINES_SQL
+from tillroll.session import stored
 from tillroll.sources.catalog import create_table_as, new_database, row_count_frame
 from tillroll.sources.retail import load_inputs
 
@@ -108,24 +109,25 @@ def approx_customer_invoice_counts(spark: SparkSession, folder: str) -> DataFram
 
 
 def _invoice_sales(spark, folder):
-    return S.net_invoice_summary(_net(spark, folder)).select("invoice", "total_sales")
+    """Sales per invoice, stored, as box statistics read them several times."""
+    return stored(S.net_invoice_summary(_net(spark, folder)).select("invoice", "total_sales"), "invoice-sales")
 
 
 def sales_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier count of sales per invoice."""
-    sales = _invoice_sales(spark, folder).persist()
+    sales = _invoice_sales(spark, folder)
     return D.box_stats(sales, "total_sales", D.exact_quartiles(sales, "total_sales"))
 
 
 def approx_sales_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box statistics from approximate quartiles (rank error at most n/10000)."""
-    sales = _invoice_sales(spark, folder).persist()
+    sales = _invoice_sales(spark, folder)
     return D.box_stats(sales, "total_sales", D.approx_quartiles(sales, "total_sales"))
 
 
 def sales_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose sales fall strictly outside the box-plot fences."""
-    sales = _invoice_sales(spark, folder).persist()
+    sales = _invoice_sales(spark, folder)
     return D.outliers(sales, "total_sales", D.exact_quartiles(sales, "total_sales"))
 
 

@@ -94,15 +94,29 @@ def ship_code_with_tasks() -> None:
         package._shipped_by_value = True
 
 
-def spread_groups(df, keys):
-    """Hash-partition ``df`` by ``keys`` into the configured shuffle partition count.
-
-    Used before grouped pandas functions: the groups are small once aggregated,
-    and adaptive execution would otherwise coalesce them into a single task,
-    running every group's Python work one after another.  A repartition with an
-    explicit count is kept as is and satisfies the grouping, so no second
-    shuffle is added.
+def apply_per_group(df, keys, function, schema):
+    """``df.groupBy(*keys).applyInPandas(function, schema)``, with the groups spread over the configured partitions.
+
+    The groups are small once aggregated, so adaptive execution would merge them
+    into one task and run their Python work one after another.  A partitioning
+    with an explicit count is never merged, but Spark drops it where the rows are
+    dealt by the same keys already.  Dealing them by a hash of the keys keeps it,
+    and as the hash is grouped by as well, no second shuffle follows.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(n, 1), *keys)
+    from pyspark.sql import functions as F
+
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.withColumn("_group_hash", F.xxhash64(*keys)).repartition(max(count, 1), "_group_hash")
+    return spread.groupBy("_group_hash", *keys).applyInPandas(function, schema)
+
+
+def stored(df, name):
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    What follows never repeats the work, also after an executor is lost.  Unlike
+    a checkpoint, the files are compressed and carry a size, by which Spark
+    decides whether a join may broadcast them.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
