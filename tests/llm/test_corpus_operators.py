@@ -59,6 +59,8 @@ def test_exact_duplicates_match_grouping_by_text(docs, rows, empty):
     assert {r.doc_id: (r.keep_id, r.group_size) for r in got if r.doc_id is not None} == expected
     assert sum(r.kept for r in got) == len(same)
     assert exact_dedup.exact_duplicates(empty).count() == 0
+    again = exact_dedup.exact_duplicates(docs.withColumns({"kept": F.lit("old"), "keep_id": F.lit(1), "group_size": F.lit(2)}))
+    assert again.count() == len(rows) and dict(again.dtypes)["kept"] == "boolean"
 
 
 def test_shards_are_even_and_slots_gapless(docs, rows, empty):
@@ -157,7 +159,7 @@ def test_contamination_matches_a_scan(spark, docs, rows, empty):
     split = lambda t: re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     windows = {}
     for item, text in items:
-        words = split(text) if item else []
+        words = split(text)
         for i in range(max(1, len(words) - 9) if words else 0):
             windows.setdefault(tuple(words[i:i + 10]), set()).add(item)
     got = {r.doc_id: r for r in decontamination.contamination_report(docs, benchmark).collect()}
@@ -167,7 +169,7 @@ def test_contamination_matches_a_scan(spark, docs, rows, empty):
             for i in range(len(words) - len(window) + 1):
                 if tuple(words[i:i + len(window)]) == window:
                     hit.update(range(i, i + len(window)))
-                    found |= names
+                    found |= names - {None}
         r = got[doc_id]
         assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(found))
     assert decontamination.contamination_report(empty, benchmark).count() == 0

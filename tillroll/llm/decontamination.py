@@ -24,6 +24,7 @@ from tillroll.session import ship_code_with_tasks
 # Words are runs of ASCII letters and digits and of all non-ASCII characters; A-Z count as a-z.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                for b in range(256))
+NO_ID = "\0"  # stands for a missing item id during the search
 SEGMENT_WORDS = 1_000_000
 SEGMENT_SCHEMA = ("doc_ids array<long>, rows array<long>, n_words array<long>, starts array<long>, "
                   "ends array<long>, positions array<int>")
@@ -163,9 +164,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, sl
     ``block_bytes`` of text, so that a block's words fit in every task; each
     block is looked up in all documents.  Null and empty texts have no words and
     match nothing.  Repeated rows are rows of their own, told apart by ``row``.
-    Repeated items count once; items without an id are left out.
+    Repeated items count once.  Items without an id are searched as well; their
+    matches have a null ``item``.
     """
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item"), "text")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit(NO_ID)).alias("item"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     docs = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
@@ -183,11 +185,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, sl
     found = matches[0]
     for more in matches[1:]:
         found = found.unionByName(more)
-    return rows, stored(found, "benchmark-matches")
+    return rows, stored(found.withColumn("item", F.nullif("item", F.lit(NO_ID))), "benchmark-matches")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = 10, slack: int | None = 3) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` (words inside exact matches), ``items`` (sorted), ``near_items``."""
+    """Per document: ``n_words``, ``n_hit`` (words inside exact matches), ``items`` (sorted), ``near_items``.
+
+    Words that match an item without an id count as hit, though no item is listed for them.
+    """
     rows, matches = find_contamination(docs, benchmark, size, slack)
     spans = F.array_sort(F.collect_list(F.when(F.col("exact"), F.struct("start", "end"))))
     start = F.struct(F.lit(0).cast("bigint").alias("upto"), F.lit(0).cast("bigint").alias("hit"))

@@ -27,10 +27,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of equal texts one row stays, that with the smallest id; of repeated rows
     with that id, one.  Null and empty texts are equal to each other.  A null id
     stays only if its whole group has none.  An empty table gives an empty one.
-    All other columns are passed through, so their names must not start with
-    ``_dup``.
+    Existing columns with the added names are replaced.  All others are passed
+    through, so their names must not start with ``_dup``.
     """
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c not in (text_col, "keep_id", "group_size", "kept")]
     text = normalized(text_col)
     rows = docs.select(*others, text.alias("_dup_text")).withColumns({
         "_dup_length": F.octet_length("_dup_text"),

@@ -141,14 +141,15 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: in
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Every row's ``n_shingles``, ``component_id`` and ``kept``, with doc_id and ``row_key``.
+    """Every row's ``n_shingles``, ``component_id`` and ``kept``, with doc_id, ``row_key`` and ``component``.
 
     Texts are linked when their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100.  ``component_id`` is the smallest
     doc_id that links lead to, and the row with that id is kept.  A text with
     fewer words is one shingle.  Null and blank texts are linked with nothing.
     Rows without an id are kept only where their component has no id at all.
-    ``row_key`` is a hash of id and text; repeated rows share it.
+    ``row_key`` is a hash of id and text; repeated rows share it.  ``component``
+    numbers the components of texts with words, as ids may be null or repeated.
     """
     ship_code_with_tasks()
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
@@ -200,9 +201,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     named = stored(classes.select("node", "doc_id", "shingle_set").join(roots, "node", "left")
                    .withColumn("root", F.coalesce("root", "node")), "rooted-classes")
     names = stored(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "component-names")
-    named = stored(named.join(names, "root").select("shingle_set", "component_id"), "named-classes")
+    named = stored(named.join(names, "root").select(
+        "shingle_set", "component_id", F.col("root").alias("component")), "named-classes")
     full = rows.where("shingle_set is not null").join(named, "shingle_set")
-    blank = rows.where("shingle_set is null").withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "row_key", "n_shingles", "component_id"]
+    blank = rows.where("shingle_set is null").withColumns(
+        {"component_id": F.col("doc_id"), "component": F.lit(None).cast("bigint")})
+    columns = ["doc_id", "row_key", "n_shingles", "component_id", "component"]
     return full.select(columns).union(blank.select(columns)).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

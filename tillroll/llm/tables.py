@@ -40,13 +40,15 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position") -> Data
     """Add a gapless 0-based position by ``order``, without sorting in one task.
 
     The rows are range-partitioned, sorted and stored; each partition's row
-    count gives the next one its start.  Only those counts are broadcast.
+    count gives the next one its start.  Only those counts are broadcast.  Other
+    columns must not have names that start with ``name``.
     """
-    tagged = stored(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), name)
-    part = F.shiftright("_row", _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    row = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (tagged.join(F.broadcast(starts), part == F.col("_part"))
-            .withColumn(name, F.col("_start") + row).drop("_row", "_part", "_start"))
+    row_col, part_col, start_col = f"{name}_row", f"{name}_part", f"{name}_start"
+    tagged = stored(df.orderBy(*order).withColumn(row_col, F.monotonically_increasing_id()), name)
+    part = F.shiftright(row_col, _ROW_BITS)
+    counts = tagged.groupBy(part.alias(part_col)).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(part_col, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(start_col))
+    row = F.col(row_col).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (tagged.join(F.broadcast(starts), part == F.col(part_col))
+            .withColumn(name, F.col(start_col) + row).drop(row_col, part_col, start_col))
