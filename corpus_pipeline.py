@@ -39,16 +39,27 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     The languages are learned from the rows that have one.  Texts without a
     letter go, and those whose two likeliest languages compress about equally well, as texts
-    in other languages do.
+    in other languages do.  If no row has a language, nothing tells which ones
+    belong, and all documents stay.
     """
     model = language_id.learn_languages(docs)
+    if not model.samples:
+        return docs
     found = docs.withColumn("_language", language_id.identify_languages(docs, model))
     return found.where("_language.reliable").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Where that id is missing or stands at several texts, the smallest row key decides.
+    """
     rows = stored(near_dedup.near_duplicates(docs), "near-duplicates")
+    tied = rows.where("kept and component is not null").groupBy("component").agg(
+        F.min("row_key").alias("first"), F.max("row_key").alias("last")).where("first != last")
+    spare = rows.where("kept").join(stored(tied, "tied-rows"), "component").where("row_key != first")
+    rows = rows.join(small_side(stored(spare.select("row_key").distinct(), "spare-rows")).withColumn("spare", F.lit(True)),
+                     "row_key", "left").withColumn("kept", F.expr("kept and spare is null"))
     once = without(docs, rows.where("not kept").select("row_key").distinct())
     # The kept text itself may stand in several equal rows.
     repeated = stored(rows.where("kept").groupBy("row_key").count().where("count > 1"), "repeated-rows")
@@ -69,7 +80,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin large sources, repeat small ones, and shuffle."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    # Columns of the documents keep their values also where the mixing adds some of the same name.
+    own = {c: f"_own_{c}" for c in docs.columns if c in ("rate", "copy", "shuffle_key")}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(own))
+    return mixed.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
