@@ -25,3 +25,14 @@ def test_text_is_kept_and_lost_digits_stop_the_job(spark, tmp_path):
         lines.write_text(f"Invoice,StockCode,Quantity,InvoiceDate,Price,Customer ID\n1,10,{number},,1,\n")
         with pytest.raises(Exception, match="quantity is not a bigint"):
             read_csv(spark, str(lines), LINE_SCHEMA).collect()
+
+
+def test_a_folder_whose_files_differ_in_column_order_stops_the_job(spark, tmp_path):
+    folder = tmp_path / "products.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("StockCode,Description\n007,one\n")
+    (folder / "b.csv").write_text("StockCode,Description\n8,two\n")
+    assert {tuple(r) for r in read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()} == {("007", "one"), ("8", "two")}
+    (folder / "c.csv").write_text("Description,StockCode\nthree,9\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()

@@ -65,3 +65,18 @@ def test_numbered_lines_are_all_there_in_order(spark, query, source, key, fallin
     values = [row[key] for row in rows if row[key] is not None]
     assert [row.position for row in rows] == list(range(1, source(spark, folder).count() + 1))
     assert values == sorted(values, reverse=falling)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_best_lines_earn_each_products_maximum(spark, scale):
+    con = duck(data_dir(scale))
+    lines = f"""SELECT l.*, p.description, abs(quantity) * abs(price) AS revenue
+                FROM ({LC.RAW_LINES_SQL}) l JOIN product_info p USING (stock_code)"""
+    most = dict(con.execute(f"SELECT stock_code, max(revenue) FROM ({lines}) GROUP BY 1").fetchall())
+    known = set(con.execute(f"SELECT stock_code, invoice, abs(quantity), revenue, customer_id FROM ({lines})").fetchall())
+    best = LC.best_line_per_product(spark, data_dir(scale)).collect()
+    assert {r.stock_code: r.revenue for r in best} == most and len(best) == len(most)
+    assert {(r.stock_code, r.invoice, r.quantity, r.revenue, r.customer_id) for r in best} <= known
+    top = LC.top_best_lines(spark, data_dir(scale)).collect()
+    expected = sorted(most.items(), key=lambda item: (-item[1], item[0]))[:10]
+    assert [(r.rank, r.stock_code, r.revenue) for r in top] == [(i, *item) for i, item in enumerate(expected, 1)]

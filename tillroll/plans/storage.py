@@ -75,7 +75,9 @@ def saved_table_catalog(spark: SparkSession, folder: str, database: str | None =
     """Column names, in stored order, of the eight tables the SQL summary run stores."""
     database = database or K.new_database(spark, "retail_sql")
     run_sql_summaries(spark, load_inputs(spark, folder), database)
-    frames = [K.describe_table(spark, name, database) for name in ALL_TABLES]
+    own = {name.lower() for name in ALL_TABLES}
+    listed = [name for (name,) in K.list_tables(spark, database).collect() if name.lower() in own]
+    frames = [K.describe_table(spark, name, database) for name in listed]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

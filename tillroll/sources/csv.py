@@ -57,7 +57,8 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
 
 
 def _read_one(spark: SparkSession, path: str, schema: T.StructType, aliases: dict[str, str]) -> DataFrame:
-    raw = spark.read.options(header=True, encoding="UTF-8", multiLine=True, escape='"').csv(path)
+    # Without enforceSchema, a folder's files must all have the header of the first one, or the job stops.
+    raw = spark.read.options(header=True, encoding="UTF-8", multiLine=True, escape='"', enforceSchema=False).csv(path)
     by_key = {header_key(c): c for c in raw.columns}
     columns = []
     for field in schema.fields:
