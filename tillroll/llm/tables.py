@@ -1,11 +1,11 @@
-"""Reading inputs, and storing intermediate tables where every executor can read them."""
+"""Reading inputs, and working with stored intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import scratch_path
+from tillroll.session import stored
 
 BROADCAST_ROWS = 1_000_000  # of two or three numbers each: some tens of MB in memory
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -15,18 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: what follows never repeats the work, also after an
-    executor is lost.  Unlike a checkpoint, the files are compressed and carry
-    a size, by which Spark decides whether a join may broadcast them.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(keys: DataFrame) -> DataFrame:
     """A stored table of keys, marked for broadcast if it has at most BROADCAST_ROWS rows.
 
