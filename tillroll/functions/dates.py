@@ -3,7 +3,7 @@
 Invoice dates arrive as text in several layouts.  The project's rule tries six
 layouts in a fixed order and keeps the first that reads the whole text as a real
 calendar date, so day-first wins whenever both readings are valid
-('03/04/2022' is 3 April) and month-first applies only when the first field
+('03/04/2022' is 3 April) and month-first applies only when the second field
 cannot be a month.
 
 Each layout is guarded by a regular expression before the date parser runs.

@@ -35,6 +35,8 @@ def create_table_as(df: DataFrame, name: str, database: str | None = None) -> Da
     try:
         df.write.mode("errorifexists").format("parquet").saveAsTable(target)
     except AnalysisException as exc:
+        if exc.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
         raise TableExistsError(f"table {target} already exists") from exc
     return spark.table(target)
 
