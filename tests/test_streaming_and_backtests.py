@@ -5,6 +5,7 @@ table once every file is processed; it must equal the batch reference SQL.
 """
 
 import shutil
+from decimal import Decimal
 
 import pytest
 
@@ -13,6 +14,7 @@ from tillroll.plans import consolidation as LC
 from tillroll.plans import demand as DM
 from tillroll.plans import models as MD
 from tillroll.plans import reports as RP
+from tillroll.schemas import CUSTOMER_SCHEMA, LINE_SCHEMA, PRODUCT_SCHEMA
 from tillroll.streaming import jobs as SJ
 
 STREAM_CASES = [
@@ -82,7 +84,8 @@ def test_residual_histogram_counts_every_prediction(modal_backtest):
 
 
 @pytest.mark.parametrize("query,sql", [
-    (SJ.stream_net_lines, LC.NET_LINES_SQL), (SJ.stream_customer_summary, RP.NET_CUSTOMER_SUMMARY_SQL)])
+    (SJ.stream_net_lines, LC.NET_LINES_SQL), (SJ.stream_customer_summary, RP.NET_CUSTOMER_SUMMARY_SQL),
+    (SJ.stream_item_summary, RP.NET_ITEM_SUMMARY_SQL), (SJ.stream_weekly_demand, DM.WEEKLY_DEMAND_SQL)])
 def test_a_stream_carries_on_with_new_files(spark, tmp_path, query, sql):
     folder, storage = tmp_path / "exports", str(tmp_path / "storage")
     folder.mkdir()
@@ -96,3 +99,23 @@ def test_a_stream_carries_on_with_new_files(spark, tmp_path, query, sql):
     arrive("retail_txn_02")
     after = query(spark, str(folder), storage=storage)
     assert_same_rows(after, duck(str(folder)), sql)
+
+
+def test_a_batch_stores_only_the_keys_it_changes(spark, tmp_path):
+    """Two files share an invoice and a line; the second file has customer 1 only."""
+    folder, storage = str(tmp_path / "exports"), str(tmp_path / "storage")
+
+    def export(name, rows):
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+    spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None)], PRODUCT_SCHEMA).write.parquet(f"{folder}/product_info.parquet")
+    spark.createDataFrame([(1, "UK"), (2, "UK")], CUSTOMER_SCHEMA).write.parquet(f"{folder}/customer_demo.parquet")
+    line = ("i1", "a", 2, "2023-01-02", Decimal("1.5"), 1)
+    export("retail_txn_01", [line, ("i2", "b", 1, "2023-01-02", Decimal("4"), 2)])
+    paths = SJ.StreamPaths(storage)
+    SJ.stream_keyed_summary_into(spark, f"{folder}/retail_txn_01.parquet", folder, paths, "customer_id")
+    export("retail_txn_02", [line, ("i1", "b", 3, "2023-01-03", Decimal("1"), 1), (None, "b", 1, None, Decimal("1"), 1)])
+    log = SJ.stream_keyed_summary_into(spark, f"{folder}/retail_txn_0*.parquet", folder, paths, "customer_id")
+    rows = {(r.batch_id, r.customer_id): (r.total_transactions, r.total_quantity, r.total_sales)
+            for r in log.read_all(spark).collect()}
+    assert rows == {(0, 1): (1, 4, 6), (0, 2): (1, 1, 4), (1, 1): (1, 8, 10)}

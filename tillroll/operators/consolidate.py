@@ -158,17 +158,29 @@ def negative_value_counts(inputs: RetailInputs) -> DataFrame:
 
 
 def consolidation_row_counts(inputs: RetailInputs) -> DataFrame:
-    """Rows left after each consolidation stage."""
-    stages = [
-        ("union_all", raw_lines(inputs)),
-        ("union_distinct", raw_lines_distinct(inputs)),
-        ("gross", gross_lines(inputs)),
-        ("dated", dated_lines(inputs)),
-        ("net", net_lines(inputs)),
-    ]
-    counted = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-               .select(F.lit(name).alias("stage"), "row_count") for name, df in stages]
-    return union_all(*counted)
+    """Rows left after each consolidation stage, without making the joins.
+
+    A line matches as many joined rows as its product and its customer have rows,
+    so the stages' sizes follow from counts per key.  Each export is read once.
+    """
+    lines, distinct = F.col("_lines"), F.col("_distinct")
+    per_line = raw_lines(inputs).groupBy(LINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_line.groupBy(
+        "stock_code", "customer_id", parse_date_multi("invoice_date_raw").isNotNull().alias("_dated")).agg(
+        F.sum("_copies").alias("_lines"), F.count(F.lit(1)).alias("_distinct"))
+    weighted = (per_key.join(key_counts(inputs.products, "stock_code", "_products"), "stock_code", "left")
+                .join(key_counts(inputs.customers, "customer_id", "_customers"), "customer_id", "left"))
+    matches = F.coalesce(F.col("_products") * F.col("_customers"), F.lit(0))
+    sizes = {"union_all": lines, "union_distinct": distinct, "gross": lines * matches,
+             "dated": F.when(F.col("_dated"), lines * matches), "net": distinct * matches}
+    totals = weighted.agg(*[F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias(name) for name, size in sizes.items()])
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(name).alias("row_count")) for name in sizes])))
+
+
+def key_counts(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """How many rows a dimension has for each key, which is how often a join repeats a line."""
+    return dimension.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
 def export_overlap_audit(inputs: RetailInputs) -> DataFrame:

@@ -111,48 +111,36 @@ def stream_net_lines_into(spark, source, folder, paths: StreamPaths, files_per_b
 
 # Keyed summaries -----------------------------------------------------------------
 
-def _sales_schema(key: str, key_type: T.DataType) -> T.StructType:
-    return T.StructType([
-        T.StructField(key, key_type), T.StructField("invoice", T.StringType()),
-        T.StructField("total_quantity", T.LongType()),
-        T.StructField("total_sales", T.DecimalType(38, 4)),
-    ])
-
-
 def stream_keyed_summary_into(spark, source, folder, paths: StreamPaths, key: str,
                               files_per_batch=1) -> ChangeLog:
-    """Per-key net summary kept exact across batches.
+    """Per-key net summary kept exact across batches, from the state of the changed keys alone.
 
-    The stream keeps running (key, invoice) totals in the state store and emits
-    the changed pairs each batch.  The batch handler stores them, then
-    recomputes the summary of every touched key from the stored pairs, so an
-    invoice seen again adds to its pair instead of counting as a new invoice.
+    Every line also sends a marker of its key and invoice.  One deduplication
+    lets each distinct line and each distinct marker through once, so the running
+    sums per key count an invoice once however many batches it spans.  A line
+    counts as often as its product and customer rows repeat it in a join.
     """
     products, customers = dimensions(spark, folder)
     key_type = T.LongType() if key == "customer_id" else T.StringType()
-    pairs = ChangeLog(paths.table(f"{key}_invoice_totals"), _sales_schema(key, key_type),
-                      [key, "invoice"])
-    summary_schema = T.StructType([
+    summary = ChangeLog(paths.table(f"{key}_summary"), T.StructType([
         T.StructField(key, key_type), T.StructField("total_transactions", T.LongType()),
         T.StructField("total_quantity", T.LongType()),
         T.StructField("total_sales", T.DecimalType(38, 4)),
-    ])
-    summary = ChangeLog(paths.table(f"{key}_summary"), summary_schema, [key])
-    net = C.net_lines_of(new_raw_lines(spark, source, files_per_batch), products, customers)
-    running = net.groupBy(key, "invoice").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum(F.col("quantity") * F.col("price")).cast("decimal(38,4)").alias("total_sales"))
-
-    def handle(batch, batch_id):
-        pairs.write(batch, batch_id)
-        touched = batch.select(key).distinct()
-        stored = pairs.current(batch.sparkSession, upto=batch_id + 1).join(touched, key, "left_semi")
-        summary.write(stored.groupBy(key).agg(
-            F.count(F.lit(1)).cast("bigint").alias("total_transactions"),
-            F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-            F.sum("total_sales").cast("decimal(38,4)").alias("total_sales")), batch_id)
-
-    run_stream(running, handle, paths, output_mode="update")
+    ]), [key])
+    known = (line_stream(spark, source, files_per_batch)
+             .join(C.key_counts(products, "stock_code", "_products"), "stock_code")
+             .join(C.key_counts(customers, "customer_id", "_customers"), "customer_id")
+             .withColumn("_copies", F.col("_products") * F.col("_customers")))
+    is_marker = F.col("_marker")
+    entries = known.withColumn("_marker", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "_marker", key, "invoice",
+        *[F.when(~is_marker, F.col(c)).alias(c) for c in [*LINE_COLUMNS, "_copies"] if c not in (key, "invoice")])
+    first_seen = entries.dropDuplicates(["_marker", *LINE_COLUMNS])
+    running = first_seen.groupBy(key).agg(
+        F.count_if(is_marker & F.col("invoice").isNotNull()).alias("total_transactions"),
+        F.sum(F.col("quantity") * F.col("_copies")).alias("total_quantity"),
+        F.sum(F.col("quantity") * F.col("price") * F.col("_copies")).cast("decimal(38,4)").alias("total_sales"))
+    run_stream(running, summary.write, paths, output_mode="update")
     return summary
 
 
@@ -176,38 +164,36 @@ def stream_invoice_summary_into(spark, source, folder, paths: StreamPaths, files
 
 # Demand ------------------------------------------------------------------------
 
-def _week_code_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("week", T.DateType()), T.StructField("stock_code", T.StringType()),
-        T.StructField("_rows", T.LongType()), T.StructField("_first", T.DateType()),
-        T.StructField("_revenue", T.DecimalType(38, 4)), T.StructField("_quantity", T.LongType()),
-    ])
-
-
 def stream_weekly_demand_into(spark, source, folder, paths: StreamPaths, files_per_batch=1) -> ChangeLog:
     """Weekly demand kept current; a late line updates its own week however old.
 
-    Running (week, product) totals live in the state store.  Each batch stores
-    the changed totals and rewrites the weekly row of every week it touched.
+    Running totals per (week, product) and per week live in the state store.  A
+    product's standing in its week only ever improves, so a week's modal product
+    is either the one stored for it or one that the batch changed.  A batch thus
+    needs no totals of other products, only the stored row of each week.
     """
     products, customers = dimensions(spark, folder)
-    totals = ChangeLog(paths.table("week_product_totals"), _week_code_schema(), ["week", "stock_code"])
-    week_schema = T.StructType([
+    weeks = ChangeLog(paths.table("weekly_demand"), T.StructType([
         T.StructField("week", T.DateType()), T.StructField("stock_code", T.StringType()),
         T.StructField("revenue", T.DecimalType(38, 4)), T.StructField("quantity", T.LongType()),
-    ])
-    weeks = ChangeLog(paths.table("weekly_demand"), week_schema, ["week"])
+        T.StructField("_rows", T.LongType()), T.StructField("_first", T.DateType()),
+    ]), ["week"])
     dated = C.dated_lines_of(line_stream(spark, source, files_per_batch), products, customers)
-    running = TS.week_code_totals(dated).select(
-        "week", "stock_code", F.col("_rows").cast("bigint").alias("_rows"), "_first",
-        F.col("_revenue").cast("decimal(38,4)").alias("_revenue"),
-        F.col("_quantity").cast("bigint").alias("_quantity"))
+    # Joined lines always have a product; the rows without one add up to the week's totals.
+    running = TS.week_code_totals(dated.withColumn(
+        "stock_code", F.explode(F.array("stock_code", F.lit(None).cast("string")))))
 
     def handle(batch, batch_id):
-        totals.write(batch, batch_id)
-        touched = batch.select("week").distinct()
-        stored = totals.current(batch.sparkSession, upto=batch_id + 1).join(touched, "week", "left_semi")
-        weeks.write(TS.modal_of_weeks(stored), batch_id)
+        standing = ["week", "stock_code", "_rows", "_first"]
+        changed = batch.where(F.col("stock_code").isNotNull()).select(standing)
+        before = weeks.current(batch.sparkSession, upto=batch_id).select(standing)
+        modal = changed.unionByName(before).groupBy("week").agg(
+            TS.most_common("stock_code", "_rows", "_first").alias("stock_code"),
+            F.min_by(F.struct("_rows", "_first"), F.struct(-F.col("_rows"), "_first", "stock_code")).alias("_best"))
+        totals = batch.where(F.col("stock_code").isNull()).select(
+            "week", F.col("_revenue").cast("decimal(38,4)").alias("revenue"),
+            F.col("_quantity").cast("bigint").alias("quantity"))
+        weeks.write(totals.join(modal, "week").select("*", "_best.*"), batch_id)
 
     run_stream(running, handle, paths, output_mode="update")
     return weeks
@@ -274,7 +260,7 @@ def stream_invoice_summary(spark: SparkSession, folder: str, storage: str | None
 def stream_weekly_demand(spark: SparkSession, folder: str, storage: str | None = None) -> DataFrame:
     """Weekly demand kept current as files arrive; gap weeks filled when read."""
     weeks = stream_weekly_demand_into(spark, _source(folder), folder, _paths(spark, "weekly", storage)).table(spark)
-    return TS.fill_demand_gaps(weeks)
+    return TS.fill_demand_gaps(weeks.drop("_rows", "_first"))
 
 
 def stream_top_products(spark: SparkSession, folder: str, k: int = 10, storage: str | None = None) -> DataFrame:
