@@ -1,3 +1,7 @@
+import csv
+import random
+from collections import Counter
+
 import pytest
 
 from tillroll.schemas import LINE_SCHEMA, PRODUCT_SCHEMA
@@ -36,3 +40,42 @@ def test_a_folder_whose_files_differ_in_column_order_stops_the_job(spark, tmp_pa
     (folder / "c.csv").write_text("Description,StockCode\nthree,9\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()
+
+
+@pytest.fixture
+def small_blocks(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_one_file_with_line_breaks_in_quotes_is_read_by_several_tasks(spark, tmp_path, small_blocks):
+    """Made-up descriptions with quotes, commas and line breaks, cut into blocks at any place."""
+    draw = random.Random(5)
+    pieces = ["a", '"', ",", "\n", "long words ", "\n\n", 'x" y', '","']
+    rows = [(str(i), "d" + "".join(draw.choices(pieces, k=draw.randrange(12))) + "e") for i in range(3000)]
+    rows[1500] = ("1500", "start\n" + "over several blocks, \n" * 800 + "end")
+    path = tmp_path / "products.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("StockCode", "Description"), *rows])
+    assert spark.read.text(str(path)).rdd.getNumPartitions() > 10
+    assert sorted(map(tuple, read_csv(spark, str(path), PRODUCT_SCHEMA).collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_blocks_give_the_rows_of_whole_files(spark, tmp_path, small_blocks, line_end):
+    folder = tmp_path / "products.csv"
+    folder.mkdir()
+    start = "\ufeffStockCode,Description\n\n".encode()
+    odd = b'1,12" RULER\n2,"two\nlines"\n3\n"4","closed" and more\n,\n5,"",6\n7,"a ""b"", c"\n'
+    (folder / "a.csv").write_bytes((start + odd * 200).replace(b"\n", line_end))
+    (folder / "b.csv").write_bytes((start + b"8,no end").replace(b"\n", line_end))
+    got = read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000000")
+    want = read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()
+    assert len(want) == 1401 and Counter(map(tuple, got)) == Counter(map(tuple, want))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    (folder / "c.csv").write_text("Description,StockCode\nthree,9\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()
