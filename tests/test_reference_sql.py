@@ -19,6 +19,7 @@ CASES = [
     ("net_lines", LC.net_lines, LC.NET_LINES_SQL),
     ("invoice_date_parse_audit", LC.invoice_date_parse_audit, LC.INVOICE_DATE_PARSE_AUDIT_SQL),
     ("consolidation_row_counts", LC.consolidation_row_counts, LC.CONSOLIDATION_ROW_COUNTS_SQL),
+    ("sales_fact_load_job", LC.sales_fact_load_job, LC.SALES_FACTS_SQL),
     ("rejected_lines", LC.rejected_lines, LC.REJECTED_LINES_SQL),
     ("negative_value_counts", LC.negative_value_counts, LC.NEGATIVE_VALUE_COUNTS_SQL),
     ("gross_customer_summary", RP.gross_customer_summary, RP.GROSS_CUSTOMER_SUMMARY_SQL),

@@ -183,15 +183,38 @@ def key_counts(dimension: DataFrame, key: str, name: str) -> DataFrame:
     return dimension.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def counts_per_export(inputs: RetailInputs) -> DataFrame:
+    """Each distinct raw line with the number of times it stands in either export, ``_n1`` and ``_n2``."""
+    sides = [lines.select(*LINE_COLUMNS, F.lit(i).alias("_side")) for i, lines in enumerate(inputs.line_shards)]
+    return union_all(*sides).groupBy(LINE_COLUMNS).agg(
+        F.count_if(F.col("_side") == 0).alias("_n1"), F.count_if(F.col("_side") == 1).alias("_n2"))
+
+
+def sales_facts(inputs: RetailInputs) -> DataFrame:
+    """Every sale once: the exports' overlap is not counted twice, and no line is lost.
+
+    A line stands as often as in the export that has it more often.  Products and
+    customers with several rows give their smallest text, and unknown ones none.
+    """
+    per_step = 10_000  # bounds the arrays that repeat a line
+    step = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / per_step)))
+    rest = F.least(F.lit(per_step), F.col("_copies") - F.col("_step") * per_step)
+    lines = (counts_per_export(inputs).withColumn("_copies", F.greatest("_n1", "_n2")).withColumn("_step", step)
+             .withColumn("_copy", F.explode(F.sequence(F.lit(1), rest.cast("int")))))
+    descriptions = inputs.products.groupBy("stock_code").agg(F.min("description").alias("description"))
+    countries = inputs.customers.groupBy("customer_id").agg(F.min("country").alias("country"))
+    return lines.join(descriptions, "stock_code", "left").join(countries, "customer_id", "left").select(
+        *LINE_COLUMNS, parse_date_multi("invoice_date_raw").alias("invoice_date"),
+        (F.col("quantity") * F.col("price")).cast("decimal(35,4)").alias("sales"), "description", "country")
+
+
 def export_overlap_audit(inputs: RetailInputs) -> DataFrame:
     """Per month: lines of each export, lines that both hold, and the revenue these count twice.
 
     A line that stands several times in both exports is shared as often as in
     the one that has it less often.
     """
-    sides = [lines.select(*LINE_COLUMNS, F.lit(i).alias("_side")) for i, lines in enumerate(inputs.line_shards)]
-    counted = union_all(*sides).groupBy(LINE_COLUMNS).agg(
-        F.count_if(F.col("_side") == 0).alias("_n1"), F.count_if(F.col("_side") == 1).alias("_n2"))
+    counted = counts_per_export(inputs)
     shared = F.least("_n1", "_n2")
     value = F.abs("quantity") * F.abs("price") * shared
     return counted.groupBy(F.last_day(parse_date_multi("invoice_date_raw")).alias("month")).agg(

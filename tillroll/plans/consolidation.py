@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import consolidate as C
+from tillroll.operators.date_repair import repaired_invoice_dates
 from tillroll.operators.ordering import with_position
 from tillroll.operators.rankings import best_line_per_product as best_lines
 from tillroll.operators.rankings import top_k
@@ -14,6 +15,7 @@ from tillroll.sources.csv import load_csv_inputs
 from tillroll.sources.retail import load_inputs
 
 GROSS_TABLE = "gross_lines"
+FACT_TABLE = "sales_facts"
 NET_TABLE = "transaction_customer_data_customer_demographics_product"
 BEST_LINE_COLUMNS = ["stock_code", "invoice", "quantity", "price", "revenue", "invoice_date_raw",
                      "customer_id", "description"]
@@ -76,6 +78,16 @@ def export_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     return C.export_overlap_audit(load_inputs(spark, folder))
 
 
+def sales_fact_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales as table ``sales_facts``, which overlapping exports and repeated dimension rows don't inflate."""
+    return save_table(C.sales_facts(load_inputs(spark, folder)), FACT_TABLE)
+
+
+def invoice_date_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A date for every invoice, judged by its neighbours where the text is ambiguous or unreadable."""
+    return repaired_invoice_dates(C.raw_lines(load_inputs(spark, folder)))
+
+
 def tie_order(lines: DataFrame, key: str) -> list[Column]:
     """The other columns, so that lines with one frequent key value are sorted in several tasks."""
     return [F.asc(c) for c in lines.columns if c != key]
@@ -213,3 +225,17 @@ SELECT last_day({PARSED_DATE_SQL.format(t="invoice_date_raw")}) AS month, CAST(s
        CAST(sum(least(n1, n2) * abs(quantity) * abs(price)) AS DECIMAL(38,4)) AS shared_revenue
 FROM c GROUP BY 1
 """
+
+SALES_FACTS_SQL = f"""
+WITH c AS (
+  SELECT invoice, stock_code, quantity, invoice_date_raw, price, customer_id,
+         greatest(count(*) FILTER (side = 1), count(*) FILTER (side = 2)) AS copies
+  FROM (SELECT *, 1 AS side FROM retail_txn_01 UNION ALL BY NAME SELECT *, 2 AS side FROM retail_txn_02) u
+  GROUP BY ALL)
+SELECT invoice, c.stock_code, quantity, invoice_date_raw, price, c.customer_id,
+       {PARSED_DATE_SQL.format(t="invoice_date_raw")} AS invoice_date, CAST(quantity * price AS DECIMAL(35,4)) AS sales,
+       p.description, d.country
+FROM (SELECT *, unnest(range(copies)) FROM c) c
+LEFT JOIN (SELECT stock_code, min(description) AS description FROM product_info GROUP BY 1) p USING (stock_code)
+LEFT JOIN (SELECT customer_id, min(country) AS country FROM customer_demo GROUP BY 1) d USING (customer_id)
+"""

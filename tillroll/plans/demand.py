@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillroll.operators import consolidate as C
 from tillroll.operators import rankings as R
 from tillroll.operators import summaries as S
 from tillroll.operators import timeseries as TS
+from tillroll.operators.level_shifts import level_shifts
 from tillroll.plans.consolidation import DATED_LINES_SQL, PARSED_DATE_SQL
 from tillroll.plans.reports import NET_INVOICE_SUMMARY_SQL, TOP_PRODUCTS_BY_DEMAND_SQL
 from tillroll.session import stored
@@ -79,6 +82,17 @@ def product_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     return TS.product_week_panel(week_totals(load_inputs(spark, folder)))
 
 
+def demand_level_shifts(spark: SparkSession, folder: str, last_week: date = date(2023, 12, 24),
+                        min_weeks: int = 15) -> DataFrame:
+    """When each product's weekly demand changed level most, to choose the history that its forecast learns from.
+
+    Weeks after ``last_week`` are left out, as mistyped dates lie there.  Each side
+    of the change has ``min_weeks`` weeks at least.
+    """
+    panel = TS.product_week_panel(week_totals(load_inputs(spark, folder)))
+    return level_shifts(panel.where(F.col("week") <= F.lit(last_week)), min_weeks)
+
+
 def top_product_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The product panel restricted to the ten best sellers."""
     frames = demand_frames(load_inputs(spark, folder))
