@@ -13,6 +13,7 @@ from tillroll.operators import consolidate as C
 from tillroll.operators import rankings as R
 from tillroll.operators import summaries as S
 from tillroll.operators import timeseries as TS
+from tillroll.operators.demand_model import shared_forecasts
 from tillroll.operators.level_shifts import level_shifts
 from tillroll.plans.consolidation import DATED_LINES_SQL, PARSED_DATE_SQL
 from tillroll.plans.reports import NET_INVOICE_SUMMARY_SQL, TOP_PRODUCTS_BY_DEMAND_SQL
@@ -93,6 +94,11 @@ def demand_level_shifts(spark: SparkSession, folder: str, last_week: date = date
     return level_shifts(panel.where(F.col("week") <= F.lit(last_week)), min_weeks)
 
 
+def demand_model_job(spark: SparkSession, folder: str, origin: date = date(2022, 9, 4)) -> DataFrame:
+    """Fifteen weeks of units for every product from one shared model, beside the weeks held back."""
+    return shared_forecasts(TS.product_week_panel(week_totals(load_inputs(spark, folder))), origin)
+
+
 def top_product_week_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The product panel restricted to the ten best sellers."""
     frames = demand_frames(load_inputs(spark, folder))
