@@ -119,3 +119,14 @@ def test_a_batch_stores_only_the_keys_it_changes(spark, tmp_path):
     rows = {(r.batch_id, r.customer_id): (r.total_transactions, r.total_quantity, r.total_sales)
             for r in log.read_all(spark).collect()}
     assert rows == {(0, 1): (1, 4, 6), (0, 2): (1, 1, 4), (1, 1): (1, 8, 10)}
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    folder = str(tmp_path / "exports")
+    lines = [(f"i{i}", "unlisted", 1, "2023-01-02", Decimal("1.5"), 1) for i in range(6)]
+    spark.createDataFrame(lines, LINE_SCHEMA).repartition(6).write.parquet(f"{folder}/retail_txn_01.parquet")
+    spark.createDataFrame([("a", "x")], PRODUCT_SCHEMA).write.parquet(f"{folder}/product_info.parquet")
+    spark.createDataFrame([(1, "UK")], CUSTOMER_SCHEMA).write.parquet(f"{folder}/customer_demo.parquet")
+    source = f"{folder}/retail_txn_01.parquet"
+    log = SJ.stream_rejected_lines_into(spark, source, folder, SJ.StreamPaths(str(tmp_path / "storage")))
+    assert sorted((r.invoice, r.batch_id) for r in log.read_all(spark).collect()) == [(f"i{i}", 0) for i in range(6)]
