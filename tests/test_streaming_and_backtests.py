@@ -130,3 +130,16 @@ def test_many_small_files_share_a_batch(spark, tmp_path):
     source = f"{folder}/retail_txn_01.parquet"
     log = SJ.stream_rejected_lines_into(spark, source, folder, SJ.StreamPaths(str(tmp_path / "storage")))
     assert sorted((r.invoice, r.batch_id) for r in log.read_all(spark).collect()) == [(f"i{i}", 0) for i in range(6)]
+
+
+def test_streaming_state_is_kept_outside_memory(tmp_path, spark):
+    """Also in a session that names no state store, which is left as it was."""
+    session = spark.newSession()
+    chosen = []
+    rates = session.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    session.conf.unset(SJ.STATE_PROVIDER)
+    before = session.conf.get(SJ.STATE_PROVIDER)
+    SJ.run_stream(rates, lambda batch, _: chosen.append(batch.sparkSession.conf.get(SJ.STATE_PROVIDER)),
+                  SJ.StreamPaths(str(tmp_path)))
+    assert "RocksDB" in chosen[0]
+    assert session.conf.get(SJ.STATE_PROVIDER) == before
