@@ -1,10 +1,11 @@
-"""Lines meet their product and customer without a shuffle."""
+"""Lines meet their product and customer without a shuffle, and their repeats in one."""
 
 from decimal import Decimal
 
 import pytest
 
 from tillroll.operators import consolidate as C
+from tillroll.operators import summaries as S
 from tillroll.schemas import CUSTOMER_SCHEMA, LINE_SCHEMA, PRODUCT_SCHEMA
 
 
@@ -37,3 +38,10 @@ def test_dimensions_are_broadcast_by_their_measured_size(tables, capsys, monkeyp
     large = C.gross_lines_of(lines, products, customers)
     assert "BroadcastHashJoin" not in plan_of(large, capsys)
     assert sorted(large.collect(), key=str) == rows and len(rows) == 5
+
+
+def test_repeats_and_invoice_totals_take_one_shuffle(tables, capsys):
+    lines, products, customers = tables
+    summary = S.net_invoice_summary(C.net_lines_of(C.union_distinct(lines, lines), products, customers))
+    assert plan_of(summary, capsys).count("hashpartitioning") == 1
+    assert [(r.invoice, r.item_count, r.total_quantity, r.total_sales) for r in summary.collect()] == [("i1", 3, 5, 10)]
