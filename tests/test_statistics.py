@@ -155,3 +155,29 @@ def test_fits_and_forecasts_per_series(spark):
         assert [r.forecast for r in rows] == pytest.approx(want, abs=1e-6)
         last = _weeks(len(series[code]))[-1]
         assert [r.week for r in rows] == [last + dt.timedelta(days=7 * i) for i in range(15)]
+
+
+def test_series_fitted_together_get_their_own_maxima():
+    rng = np.random.default_rng(8)
+    series = [rng.normal(size=n) for n in (6, 11, 60, 140)] + [np.zeros(20), np.r_[3.0, np.zeros(30)]]
+    together = A.fit_many_exact(series, 5)
+    assert together[4] is None
+    for w, phi in zip(series, together):
+        alone = A.fit_ar_exact(w, 5)
+        assert (phi is None and alone is None) or phi == pytest.approx(alone, abs=1e-6)
+
+
+def test_cost_of_a_search_step_does_not_grow_with_the_number_of_series():
+    calls = []
+
+    def bowls(x, rows):
+        calls.append(len(rows))
+        return ((x - rows[:, None]) ** 2).sum(axis=-1)
+
+    steps = []
+    for count in (1, 1000):
+        calls.clear()
+        x, _, converged = A.minimize_bfgs(bowls, np.zeros((count, 2)))
+        assert converged.all() and x == pytest.approx(np.repeat(np.arange(count), 2).reshape(-1, 2), abs=1e-4)
+        steps.append(len(calls))
+    assert steps[1] <= steps[0] + 20
