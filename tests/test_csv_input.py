@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.schemas import LINE_SCHEMA, PRODUCT_SCHEMA
 from tillroll.sources.csv import read_csv
@@ -79,3 +80,19 @@ def test_blocks_give_the_rows_of_whole_files(spark, tmp_path, small_blocks, line
     (folder / "c.csv").write_text("Description,StockCode\nthree,9\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_csv(spark, str(folder), PRODUCT_SCHEMA).collect()
+
+
+def test_large_files_without_line_breaks_in_quotes_are_not_shuffled(spark, tmp_path, small_blocks):
+    path = tmp_path / "products.csv"
+    path.write_text("\nStockCode,Description\n" + "".join(f'{i},"a, ""b"" {i}"\n\n' for i in range(2000)))
+    products = read_csv(spark, str(path), PRODUCT_SCHEMA)
+    plan = products._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "hashpartitioning" not in plan
+    assert sorted(map(tuple, products.collect())) == sorted((str(i), f'a, "b" {i}') for i in range(2000))
+
+
+def test_a_large_file_of_numbers_can_be_joined(spark, tmp_path, small_blocks):
+    path = tmp_path / "lines.csv"
+    path.write_text("Invoice,StockCode,Quantity,InvoiceDate,Price,Customer ID\n" + "1,10,2,2023-01-05,1.50,7.0\n" * 2000)
+    customers = spark.createDataFrame([(7, "France")], "customer_id long, country string")
+    assert read_csv(spark, str(path), LINE_SCHEMA).join(F.broadcast(customers), "customer_id").count() == 2000

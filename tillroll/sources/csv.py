@@ -7,10 +7,11 @@ consists of a missing-value marker is null.  A number that cannot be read, or
 would lose digits, stops the job.
 
 A line break in quotes does not end a row, so whether a line starts a row depends
-on all lines before it.  Large files are still read by several tasks: each line
-tells whether it leaves a quote open, from either state before it.  Every block of
-a file combines its lines, and one small row per block gives each block its first
-state.
+on all lines before it.  Large files are still read by several tasks.  One look at
+their lines shows whether any leaves a quote open; where none does, every line is a
+row and Spark's reader splits the files.  Otherwise each line tells whether it leaves
+a quote open, from either state before it.  Every block of a file combines its lines,
+and one small row per block gives each block its first state.
 """
 
 from __future__ import annotations
@@ -69,10 +70,12 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType,
 
 def _read_one(spark: SparkSession, path: str, schema: T.StructType, aliases: dict[str, str]) -> DataFrame:
     # Without enforceSchema, a folder's files must all have the header of the first one, or the job stops.
-    raw = spark.read.options(header=True, encoding="UTF-8", multiLine=True, escape='"', enforceSchema=False).csv(path)
+    reader = spark.read.options(header=True, encoding="UTF-8", escape='"', enforceSchema=False)
+    raw = reader.option("multiLine", True).csv(path)
     largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
     if largest > split_bytes(spark):
-        raw = read_in_blocks(spark, path, raw.columns)
+        lines_are_rows = not has_breaks_in_rows(spark, path)
+        raw = reader.option("multiLine", False).csv(path) if lines_are_rows else read_in_blocks(spark, path, raw.columns)
     by_key = {header_key(c): c for c in raw.columns}
     columns = []
     for field in schema.fields:
@@ -89,6 +92,13 @@ def split_bytes(spark: SparkSession) -> int:
     return int(spark.sql("SET spark.sql.files.maxPartitionBytes").first().value.lower().removesuffix("b"))
 
 
+def has_breaks_in_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a line leaves a quote open, or holds a carriage return that ends no line."""
+    line = F.col("value")
+    breaks = (line.contains('"') & line.rlike(OPEN_QUOTE)) | line.rlike(r"\r(?!\z)")
+    return not spark.read.text(path, lineSep="\n").where(breaks).isEmpty()
+
+
 def read_in_blocks(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The same table as Spark's reader gives, with large files read by several tasks."""
     header = [*spark.read.options(**CSV_OPTIONS).csv(path).first(), None]
